@@ -6,11 +6,22 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from recipedeck.functions import values as V
 from recipedeck.operators import tracking as T
 from recipedeck.sources import receipts as R
+from recipedeck.session import table_dir
+from recipedeck.sources import store
 from recipedeck.sources import tracker as K
+from recipedeck.sources.store import folder_key
 from recipedeck.sources.tables import read_table
 
 
@@ -244,3 +255,124 @@ def latest_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = R.parse_receipts(read_table(spark, base_dir, "receipt_files"))
     return latest_receipt_rows(parsed).select(
         "file_path", "receipt_id", "job_id", "submission_time", "recipe_name", "recipe_type")
+
+
+def _root(spark: SparkSession, job: str, base_dir: str, out_dir: str | None) -> str:
+    return out_dir.rstrip("/") if out_dir else table_dir(spark, job, folder_key(base_dir))
+
+
+CURRENT_RECEIPT_COLUMNS = ["file_path", "receipt_id", "job_id", "submission_time",
+                           "recipe_name", "recipe_type"]
+
+
+def receipt_rows(receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(current submissions, quarantined captures) from raw receipt files.
+
+    Current: the latest capture per file when it has a job id and a readable
+    time.  Quarantine: every capture failing either test, latest or not, with
+    reason ``no_job_id`` (checked first) or ``bad_time``.
+    """
+    parsed = R.parse_receipts(receipts)
+    reason = (F.when(F.col("job_id").isNull() | (F.col("job_id") == ""), F.lit("no_job_id"))
+              .when(F.col("submission_time").isNull(), F.lit("bad_time")))
+    current = latest_receipt_rows(parsed).filter(reason.isNull()).select(*CURRENT_RECEIPT_COLUMNS)
+    quarantine = parsed.withColumn("reason", reason).filter(F.col("reason").isNotNull()) \
+        .select("file_path", "receipt_id", "reason")
+    return current, quarantine
+
+
+def receipt_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the current-submissions table and the receipt quarantine.
+
+    Versions are content-identical when rerun on the same input; the current
+    table is returned as written.
+    """
+    root = _root(spark, "receipt_ingest", base_dir, out_dir)
+    current, quarantine = receipt_rows(read_table(spark, base_dir, "receipt_files"))
+    written = store.publish(current, f"{root}/current")
+    store.publish(quarantine, f"{root}/quarantine")
+    return spark.read.schema(current.schema).parquet(written)
+
+
+def receipt_tracker_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scheduler job ids seen in current receipts, tracked jobs, or both."""
+    current, _ = receipt_rows(read_table(spark, base_dir, "receipt_files"))
+    usable = ~F.col("job_id").isin("", "unknown") & F.col("job_id").isNotNull()
+    receipts = current.filter(usable).groupBy("job_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_receipts"))
+    jobs = _scan(spark, base_dir).filter(usable).groupBy("job_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_jobs"))
+    both = receipts.join(jobs, "job_id", "full_outer")
+    side = (F.when(F.col("n_receipts").isNotNull() & F.col("n_jobs").isNotNull(), F.lit("both"))
+            .when(F.col("n_receipts").isNotNull(), F.lit("receipt_only"))
+            .otherwise(F.lit("tracker_only")))
+    return both.select("job_id", side.alias("side"),
+                       F.coalesce("n_receipts", F.lit(0)).alias("n_receipts"),
+                       F.coalesce("n_jobs", F.lit(0)).alias("n_jobs"))
+
+
+LEDGER_SCHEMA = StructType([
+    StructField("submission_id", LongType()), StructField("tracking_id", StringType()),
+    StructField("job_id", StringType()), StructField("recipe_name", StringType()),
+    StructField("recipe_type", StringType()), StructField("status", StringType()),
+    StructField("submitted_at", TimestampType()), StructField("gadi_path", StringType()),
+    StructField("github_run_id", StringType()), StructField("github_run_url", StringType()),
+    StructField("repository_path", StringType()), StructField("last_checked", TimestampType()),
+    StructField("output_files", ArrayType(StringType())), StructField("metadata", StringType()),
+    StructField("day", StringType()),
+])
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The whole day-partitioned ledger with its declared schema (empty if absent)."""
+    if not store.committed_versions(spark, path) and not _has_data(spark, path):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).option("basePath", path).parquet(path)
+
+
+def _has_data(spark: SparkSession, path: str) -> bool:
+    return store._exists(spark, f"{path}/_SUCCESS")
+
+
+def append_ledger(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
+    """Append job records not yet in the ledger, partitioned by UTC day; return the ledger.
+
+    Records whose ``submission_id`` is already present are skipped, so
+    appending the same batch twice, or again after a stop, adds nothing.
+    """
+    existing = read_ledger(spark, path).select("submission_id")
+    fresh = (records.join(existing, "submission_id", "left_anti")
+             .withColumn("day", F.date_format("submitted_at", "yyyy-MM-dd"))
+             .select(*LEDGER_SCHEMA.fieldNames()))
+    fresh.write.mode("append").partitionBy("day").parquet(path)
+    return read_ledger(spark, path)
+
+
+def job_ledger_append(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append this folder's job records to the ledger and read the whole ledger back."""
+    path = _root(spark, "job_ledger", base_dir, out_dir)
+    records = T.job_records(read_table(spark, base_dir, "job_submissions"))
+    return append_ledger(spark, records, path).select(
+        "submission_id", "tracking_id", "job_id", "status", "submitted_at", "day")
+
+
+JOB_TABLE_COLUMNS = ["handle", "status", "category", "last_checked", "n_updates", "record_json"]
+
+
+def job_state_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scheduled refresh: upsert the current job table by handle, then the summary.
+
+    Each run publishes a new version of ``{out}/jobs`` (previous rows whose
+    handle is not refreshed, plus every refreshed row) and of
+    ``{out}/summary``.  A run stopped midway publishes nothing partial; the
+    next run starts again from the last published version.
+    """
+    root = _root(spark, "job_state_refresh", base_dir, out_dir)
+    state = T.with_current_fields(T.classify_status(_state(spark, base_dir)), "recipe_type")
+    fresh = state.select(*JOB_TABLE_COLUMNS, "recipe_type")
+    previous = store.read_latest(spark, f"{root}/jobs", fresh.schema)
+    table = previous.join(fresh.select("handle"), "handle", "left_anti").unionByName(fresh)
+    written = store.publish(table, f"{root}/jobs")
+    jobs = spark.read.schema(fresh.schema).parquet(written)
+    store.publish(T.status_summary(jobs), f"{root}/summary")
+    return jobs.select(*JOB_TABLE_COLUMNS)

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from recipedeck.operators import catalog as C
 from recipedeck.operators import matrix as M
 from recipedeck.sources.manifests import parse_manifests
+from recipedeck.session import table_dir
+from recipedeck.sources import store
+from recipedeck.sources.store import folder_key
 from recipedeck.sources.tables import read_table
 
 
@@ -133,6 +137,59 @@ def selection_request_report(spark: SparkSession, base_dir: str) -> DataFrame:
                 F.col("n_missing").cast("int").alias("n_missing")))
 
 
-def matrix_documents_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One compact include-document per successful request."""
-    return M.matrix_documents(MatrixInputs(spark, base_dir).item_lists())
+
+
+MATRIX_SCHEMA = StructType(
+    [StructField("request_id", LongType()), StructField("pos", IntegerType())]
+    + [StructField(c, StringType()) for c in C.MATRIX_COLUMNS])
+QUARANTINE_SCHEMA = StructType([StructField("request_id", LongType()),
+                                StructField("reason", StringType())])
+
+
+def _root(spark: SparkSession, job: str, base_dir: str, out_dir: str | None) -> str:
+    return out_dir.rstrip("/") if out_dir else table_dir(spark, job, folder_key(base_dir))
+
+
+def manifest_matrix_build(spark: SparkSession, base_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Expand every matrix request into run-matrix rows and publish them.
+
+    Writes the next version of ``{out}/matrix`` and of ``{out}/quarantine``
+    (failed requests with their reason) and returns the matrix as written.
+    """
+    root = _root(spark, "manifest_matrix_build", base_dir, out_dir)
+    m = MatrixInputs(spark, base_dir)
+    outcomes = m.outcomes().persist(StorageLevel.MEMORY_AND_DISK)
+    matrix = M.matrix_rows(outcomes, m.enabled_rows, m.selected())
+    written = store.publish(matrix.select(*MATRIX_SCHEMA.fieldNames()), f"{root}/matrix")
+    store.publish(outcomes.filter(~F.col("matrix_ok")).select("request_id", "reason"),
+                  f"{root}/quarantine")
+    outcomes.unpersist()
+    return spark.read.schema(MATRIX_SCHEMA).parquet(written)
+
+
+def matrix_documents(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one compact include-document per successful request as text.
+
+    Each request's document lands in ``{folder}/request_id={id}/``; the
+    documents are returned as read back from the folder.
+    """
+    root = _root(spark, "matrix_documents", base_dir, out_dir)
+    docs = M.matrix_documents(MatrixInputs(spark, base_dir).item_lists())
+    current = store.latest(spark, root)
+    folder = store.write_version(docs.select("document", "request_id"), root,
+                                 (current[0] + 1) if current else 1,
+                                 partition_by=["request_id"], fmt="text")
+    schema = StructType([StructField("value", StringType()),
+                         StructField("request_id", LongType())])
+    return spark.read.schema(schema).text(folder).select(
+        "request_id", F.col("value").alias("document"))
+
+
+def matrix_resource_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matrix rows whose effective resources break the site's format rules."""
+    from recipedeck.operators import launch as L
+
+    rows = MatrixInputs(spark, base_dir).matrix()
+    checked = L.validate_resources(L.resolve_resources(L.with_config(rows)))
+    return checked.filter(F.size("violations") > 0).select("request_id", "pos", "violations")
