@@ -85,7 +85,8 @@ class MatrixInputs:
 
     def __init__(self, spark: SparkSession, base_dir: str, manifests: DataFrame | None = None,
                  requests: DataFrame | None = None):
-        self.manifests = manifests if manifests is not None else load_manifests(spark, base_dir)
+        self.manifests = (manifests.persist(StorageLevel.MEMORY_AND_DISK) if manifests is not None
+                          else load_manifests(spark, base_dir))
         self.requests = (requests if requests is not None
                          else read_table(spark, base_dir, "matrix_requests"))
         self.recipes = C.explode_recipes(self.manifests)

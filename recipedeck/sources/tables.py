@@ -15,9 +15,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None):
-    """Read the table's folder or file as a stream of Parquet files."""
+    """Read ``{base_dir}/{name}.parquet`` as a stream of Parquet files.
+
+    The table may be one file or a folder that keeps receiving files; a single
+    file is watched through its folder with a name filter.
+    """
     prepare(spark)
     reader = spark.readStream.schema(TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
+    return reader.parquet(path)
