@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 from recipedeck.functions import values as V
+from recipedeck.operators import sizing as Z
 from recipedeck.operators import tracking as T
 from recipedeck.sources import receipts as R
 from recipedeck.session import table_dir
@@ -164,7 +165,11 @@ def recipe_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resource_usage_by_recipe(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Resources jobs reported using, per recipe name and type."""
+    """Resources jobs reported using, per recipe name and type.
+
+    Only records whose ``resources_used.walltime`` is ``H:MM:SS`` text count;
+    memory counts when it is digits followed by ``kb``.
+    """
     state = T.with_current_fields(_state(spark, base_dir), "recipe_name", "recipe_type")
     used = F.expr(V.as_map(V.get("current", "resources_used")))
     staged = state.withColumn("_used", used).filter(F.col("_used").isNotNull())
@@ -172,18 +177,10 @@ def resource_usage_by_recipe(spark: SparkSession, base_dir: str) -> DataFrame:
                   f" THEN {V.text_of(V.get('_used', 'walltime'))} END")
     mem = F.expr(f"CASE WHEN {V.is_text(V.get('_used', 'mem'))}"
                  f" THEN {V.text_of(V.get('_used', 'mem'))} END")
-    parts = F.regexp_extract_all(wall, F.lit(r"^([0-9]+):([0-9]{2}):([0-9]{2})$"), F.lit(0))
-    hms = F.regexp_extract(wall, r"^([0-9]+):([0-9]{2}):([0-9]{2})$", 0)
-    secs = F.when(
-        hms != "",
-        F.regexp_extract(wall, r"^([0-9]+):", 1).cast("decimal(38,0)") * 3600
-        + F.regexp_extract(wall, r":([0-9]{2}):", 1).cast("bigint") * 60
-        + F.regexp_extract(wall, r":([0-9]{2})$", 1).cast("bigint"))
     kb = F.when(mem.rlike(r"^[0-9]+kb$"), F.regexp_extract(mem, r"^([0-9]+)kb$", 1)
                 .cast("decimal(38,0)"))
-    del parts
-    valid = staged.withColumn("_secs", secs).withColumn("_kb", kb) \
-        .filter(F.col("_secs").isNotNull())
+    valid = (staged.withColumn("_secs", Z.hms_seconds(wall)).withColumn("_kb", kb)
+             .filter(F.col("_secs").isNotNull()))
     return valid.groupBy("recipe_name", "recipe_type").agg(
         F.count(F.lit(1)).alias("n_jobs"),
         F.max("_secs").cast("bigint").alias("max_walltime_seconds"),
@@ -376,3 +373,12 @@ def job_state_refresh(spark: SparkSession, base_dir: str, out_dir: str | None =
     jobs = spark.read.schema(fresh.schema).parquet(written)
     store.publish(T.status_summary(jobs), f"{root}/summary")
     return jobs.select(*JOB_TABLE_COLUMNS)
+
+
+def resource_sizing_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recommended walltime and memory per recipe from reported usage, vs. requests."""
+    from recipedeck.operators import launch as L
+
+    usage = Z.job_usage(_state(spark, base_dir))
+    requests = L.resolve_resources(L.with_config(read_table(spark, base_dir, "run_requests")))
+    return Z.recommend(usage, requests)
