@@ -172,19 +172,19 @@ def manifest_matrix_build(spark: SparkSession, base_dir: str,
 def matrix_documents(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one compact include-document per successful request as text.
 
-    Each request's document lands in ``{folder}/request_id={id}/``; the
-    documents are returned as read back from the folder.
+    Each request's document lands in ``{folder}/request_id={id}/`` of a new
+    version folder.  The documents are computed once, kept while they are
+    written, and returned from there; reading the folder back would list one
+    directory per request.
     """
     root = _root(spark, "matrix_documents", base_dir, out_dir)
-    docs = M.matrix_documents(MatrixInputs(spark, base_dir).item_lists())
+    docs = (M.matrix_documents(MatrixInputs(spark, base_dir).item_lists())
+            .select("request_id", "document").persist(StorageLevel.MEMORY_AND_DISK))
     current = store.latest(spark, root)
-    folder = store.write_version(docs.select("document", "request_id"), root,
-                                 (current[0] + 1) if current else 1,
-                                 partition_by=["request_id"], fmt="text")
-    schema = StructType([StructField("value", StringType()),
-                         StructField("request_id", LongType())])
-    return spark.read.schema(schema).text(folder).select(
-        "request_id", F.col("value").alias("document"))
+    store.write_version(docs.select("document", "request_id"), root,
+                        (current[0] + 1) if current else 1,
+                        partition_by=["request_id"], fmt="text")
+    return docs
 
 
 def matrix_resource_violations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -107,6 +107,10 @@ def test_matrix_build_and_documents(spark, folder, tmp_path):
         assert all(set(item) == {"recipe_name", "recipe_type", "recipe_config",
                                  "esmvaltool_version", "conda_module", "project",
                                  "repository_url"} for item in doc["include"])
+    (version,) = [p for p in (tmp_path / "docs").iterdir() if (p / "_SUCCESS").exists()]
+    written = {r["request_id"]: json.loads(r["value"]) for r in _rows(
+        spark.read.schema("value string, request_id bigint").text(str(version)))}
+    assert written == docs
 
 
 def test_counts_equal_list_lengths(spark, small):
