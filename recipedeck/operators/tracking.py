@@ -95,8 +95,11 @@ def fold_patches(patches: DataFrame) -> DataFrame:
     """Per tracking id: the winning value of every key, update count and last time.
 
     For each key the value from the update with the greatest
-    ``(updated_at, update_id)`` wins.  Input must hold distinct updates.
-    Columns: ``tracking_id, fields`` (``map<string,variant>``), ``n_updates``,
+    ``(updated_at, update_id)`` wins.  Repeated deliveries of an update are
+    identical rows, so they cannot change a winner and the input needs no
+    deduplication shuffle: updates are counted by distinct ``update_id``,
+    which moves only (tracking_id, update_id) pairs.  Columns:
+    ``tracking_id, fields`` (``map<string,variant>``), ``n_updates``,
     ``last_update``.
     """
     per_key = (patches.select("tracking_id", "updated_at", "update_id",
@@ -106,7 +109,7 @@ def fold_patches(patches: DataFrame) -> DataFrame:
     fields = per_key.groupBy("tracking_id").agg(
         F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("fields"))
     counts = patches.groupBy("tracking_id").agg(
-        F.count(F.lit(1)).alias("n_updates"), F.max("updated_at").alias("last_update"))
+        F.count_distinct("update_id").alias("n_updates"), F.max("updated_at").alias("last_update"))
     return counts.join(fields, "tracking_id", "left")
 
 
@@ -142,8 +145,8 @@ def apply_updates(jobs: DataFrame, folded: DataFrame) -> DataFrame:
 
 
 def current_jobs(jobs: DataFrame, updates: DataFrame) -> DataFrame:
-    """``apply_updates`` over raw status updates (deduplicated here)."""
-    return apply_updates(jobs, fold_patches(patch_rows(dedup_updates(updates))))
+    """``apply_updates`` over raw status updates, repeated deliveries included."""
+    return apply_updates(jobs, fold_patches(patch_rows(updates)))
 
 
 def category_of(status_col: str) -> F.Column:
@@ -203,8 +206,12 @@ def output_files(state: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ status history
 
 def status_events(jobs: DataFrame, updates: DataFrame) -> DataFrame:
-    """Distinct applying updates that carry a ``status`` key, with its text."""
-    patches = patch_rows(dedup_updates(updates)).filter(
+    """Applying updates that carry a ``status`` key, with its text.
+
+    Repeated deliveries are kept: a copy directly follows its original in
+    (updated_at, update_id) order with the same status, so it is never a change.
+    """
+    patches = patch_rows(updates).filter(
         F.expr(V.has("patch_map", "status")))
     handles = jobs.select(F.col("handle").alias("tracking_id"))
     return (patches.join(handles, "tracking_id", "left_semi")
@@ -281,8 +288,8 @@ def late_updates_by_day(updates: DataFrame, late_after_seconds: int = 3600) -> D
 
 def orphan_updates(jobs: DataFrame, updates: DataFrame) -> DataFrame:
     """Per handle that names no tracked job: distinct updates and first/last time."""
-    per_handle = dedup_updates(updates).groupBy("tracking_id").agg(
-        F.count(F.lit(1)).alias("n_updates"), F.min("updated_at").alias("first_seen"),
+    per_handle = updates.groupBy("tracking_id").agg(
+        F.count_distinct("update_id").alias("n_updates"), F.min("updated_at").alias("first_seen"),
         F.max("updated_at").alias("last_seen"))
     return per_handle.join(jobs.select(F.col("handle").alias("tracking_id")),
                            "tracking_id", "left_anti")
