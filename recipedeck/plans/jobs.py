@@ -52,6 +52,15 @@ def payload_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
                                                      F.to_json("record")).alias("payload_json"))
 
 
+def tracked_issue_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per decode outcome of the issues labelled for tracking: how many issues.
+
+    ``ok`` issues become tracked jobs; the other outcomes (no body, no marker,
+    no end, broken JSON) are skipped by the scan and counted here.
+    """
+    return K.scan_report(read_table(spark, base_dir, "tracker_issues"))
+
+
 def job_updates_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current state of every tracked job after all status updates."""
     return _state(spark, base_dir).select(*STATE_COLUMNS)

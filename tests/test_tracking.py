@@ -25,6 +25,17 @@ def test_payload_extraction_and_scan(spark, folder):
     assert scanned == set(model.tracked_jobs(folder))
 
 
+def test_issue_outcomes_count_labelled_issues(spark, folder):
+    want = {}
+    for issue in model.load(folder, "tracker_issues"):
+        if any(l["name"] == "job-tracking" for l in issue["labels"]):
+            outcome, _ = model.payload(issue["body"])
+            want[outcome] = want.get(outcome, 0) + 1
+    got = {r["outcome"]: r["n_issues"] for r in _rows(J.tracked_issue_outcomes(spark, folder))}
+    assert got == want
+    assert got.get("ok", 0) == len(model.tracked_jobs(folder))
+
+
 def test_updates_apply_matches_model(spark, folder):
     _, state = model.current_state(folder)
     got = {r["handle"]: r for r in _rows(J.job_updates_apply(spark, folder))}
