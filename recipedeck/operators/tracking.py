@@ -224,37 +224,47 @@ def status_history(jobs: DataFrame, updates: DataFrame, bucket: str = "day") ->
 
     The first update is compared with the record's initial status; nulls
     compare as a value.  A job with a very long history is not ordered in one
-    task: updates are cut into time buckets, each bucket is ordered on its
-    own, and only one summary row per bucket (its last status and number of
-    changes) is ordered per job to stitch the buckets together.
+    task: its updates are cut into time buckets and each bucket is ordered on
+    its own, in one window pass that also finds the changes inside the bucket.
+    Only one summary row per bucket (first and last status, number of inner
+    changes) is then ordered per job, to carry the status across bucket
+    boundaries and to number the changes.
     """
     events = status_events(jobs, updates).withColumn(
         "bucket", F.date_trunc(bucket, "updated_at"))
+    within = Window.partitionBy("handle", "bucket").orderBy("updated_at", "update_id")
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (events
+              .withColumn("rn", F.row_number().over(within))
+              .withColumn("prev", F.lag("status").over(within))
+              .withColumn("bucket_last", F.last("status").over(whole))
+              .withColumn("inner_change",
+                          (F.col("rn") > 1) & ~F.col("status").eqNullSafe(F.col("prev")))
+              .withColumn("inner_seen", F.sum(F.col("inner_change").cast("int")).over(upto))
+              .withColumn("inner_total", F.sum(F.col("inner_change").cast("int")).over(whole)))
+    per_job = Window.partitionBy("handle").orderBy("bucket")
     initial = jobs.select("handle", F.col("status").alias("initial_status"))
-    order = [F.col("updated_at"), F.col("update_id")]
-    last_in_bucket = events.groupBy("handle", "bucket").agg(
-        F.max_by("status", F.struct(*order)).alias("bucket_last"))
-    w_bucket = Window.partitionBy("handle").orderBy("bucket")
-    carried = (last_in_bucket
-               .withColumn("carry_in", F.lag("bucket_last").over(w_bucket))
-               .withColumn("bucket_no", F.row_number().over(w_bucket)))
-    within = Window.partitionBy("handle", "bucket").orderBy(*order)
-    stitched = (events.join(carried.select("handle", "bucket", "carry_in", "bucket_no"),
-                            ["handle", "bucket"])
-                .join(initial, "handle")
-                .withColumn("prev", F.lag("status").over(within))
-                .withColumn("first_in_bucket", F.row_number().over(within) == 1))
-    prev = F.when(~F.col("first_in_bucket"), F.col("prev")).when(
-        F.col("bucket_no") == 1, F.col("initial_status")).otherwise(F.col("carry_in"))
-    changes = (stitched.withColumn("from_status", prev)
-               .filter(~F.col("status").eqNullSafe(F.col("from_status"))))
-    per_bucket = changes.groupBy("handle", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_bucket.withColumn(
-        "offset", F.coalesce(F.sum("n").over(
-            w_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (changes.join(offsets.select("handle", "bucket", "offset"), ["handle", "bucket"])
-            .withColumn("seq", (F.col("offset") + F.row_number().over(within)).cast("int"))
-            .select("handle", "seq", "from_status", F.col("status").alias("to_status"),
+    buckets = (ranked.filter(F.col("rn") == 1)
+               .select("handle", "bucket", F.col("status").alias("first_status"),
+                       "bucket_last", "inner_total")
+               .join(initial, "handle")
+               .withColumn("carry_in", F.when(F.row_number().over(per_job) == 1,
+                                              F.col("initial_status"))
+                           .otherwise(F.lag("bucket_last").over(per_job)))
+               .withColumn("first_change", ~F.col("first_status").eqNullSafe(F.col("carry_in")))
+               .withColumn("n_changes", F.col("inner_total") + F.col("first_change").cast("int"))
+               .withColumn("offset", F.coalesce(F.sum("n_changes").over(
+                   per_job.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .select("handle", "bucket", "carry_in", "first_change", "offset"))
+    first = F.col("rn") == 1
+    return (ranked.join(buckets, ["handle", "bucket"])
+            .filter(F.when(first, F.col("first_change")).otherwise(F.col("inner_change")))
+            .select("handle",
+                    (F.col("offset") + F.col("first_change").cast("int") + F.col("inner_seen"))
+                    .cast("int").alias("seq"),
+                    F.when(first, F.col("carry_in")).otherwise(F.col("prev")).alias("from_status"),
+                    F.col("status").alias("to_status"),
                     F.col("updated_at").alias("changed_at")))
 
 

@@ -8,10 +8,37 @@ from recipedeck.schemas import TABLES
 from recipedeck.session import prepare
 
 
+# Tables whose rows hold text that the jobs parse row by row (YAML manifests,
+# JSON patches and records, issue bodies, receipts, lenient configs).
+PARSED_TABLES = frozenset({"manifest_files", "status_updates", "tracker_issues",
+                           "receipt_files", "job_submissions", "run_requests"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows round-robin over every core when the scan yields fewer
+    partitions than there are cores.
+
+    A Parquet file is split only at row-group boundaries, so a few large files
+    with one row group each would leave the parse that follows on a few cores.
+    Inputs arriving as many files already have enough partitions and are
+    returned unchanged, without a shuffle.  Column pruning and filters still
+    reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``{base_dir}/{name}.parquet`` with the table's declared schema."""
+    """Read ``{base_dir}/{name}.parquet`` with the table's declared schema.
+
+    Tables that are parsed row by row are spread over all cores first when
+    they arrive in too few partitions (see ``spread``).
+    """
     prepare(spark)
-    return spark.read.schema(TABLES[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(TABLES[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in PARSED_TABLES else df
 
 
 def read_stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None):

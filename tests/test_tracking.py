@@ -81,6 +81,18 @@ def test_status_history_matches_model(spark, folder):
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in seqs.values())
 
 
+def test_status_history_does_not_depend_on_buckets(spark, folder):
+    from recipedeck.sources import tracker as K
+    from recipedeck.sources.tables import read_table
+
+    jobs = K.scan_tracked_jobs(read_table(spark, folder, "tracker_issues"))
+    updates = read_table(spark, folder, "status_updates")
+    runs = [sorted(tuple(r) for r in T.status_history(jobs, updates, bucket=b).collect())
+            for b in ("year", "hour", "second")]
+    assert runs[0] == runs[1] == runs[2]
+    assert runs[0] == sorted(tuple(r) for r in J.status_history(spark, folder).collect())
+
+
 def test_labels_and_embedding_round_trip(spark, small):
     from recipedeck.sources import tracker as K
 
