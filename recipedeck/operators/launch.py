@@ -141,8 +141,8 @@ def launch_fields(resolved: DataFrame, log_base: str = LOG_BASE) -> DataFrame:
 
 
 def _parent_dir(col: str) -> F.Column:
-    trimmed = F.regexp_replace(F.col(col), "/+$", "")
-    return F.when(F.instr(trimmed, "/") > 0, F.regexp_replace(trimmed, "/[^/]*$", "")) \
+    trimmed = F.regexp_replace(F.col(col), r"/+\z", "")
+    return F.when(F.instr(trimmed, "/") > 0, F.regexp_replace(trimmed, r"/[^/]*\z", "")) \
         .otherwise(F.lit(""))
 
 
@@ -242,7 +242,7 @@ def available_recipes(checkout_files: DataFrame, k: int = 10) -> DataFrame:
     order) at any depth of a COSIMA checkout."""
     files = checkout_files.filter(F.col("kind") == "file").select("checkout", "path").distinct()
     yml = (files.filter(F.col("checkout").endswith("/" + CHECKOUT_NAMES["other"])
-                        & F.col("path").rlike(r"^esmvaltool/recipes/(examples/)?[^/]*\.yml$"))
+                        & F.col("path").rlike(r"^esmvaltool/recipes/(examples/)?[^/]*\.yml\z"))
            .withColumn("category", F.lit("yml")))
     cosima = files.filter(F.col("checkout").endswith("/" + CHECKOUT_NAMES["cosima"])).withColumn(
         "category", F.when(F.col("path").endswith(".py"), F.lit("py"))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from recipedeck.functions import values as V
 
-WALLTIME_HMS = r"^([0-9]+):([0-9]{2}):([0-9]{2})$"
-MEMORY_TEXT = r"^\s*([0-9]+(?:\.[0-9]+)?)\s*([kKmMgGtT][bB])\s*$"
+WALLTIME_HMS = r"^([0-9]+):([0-9]{2}):([0-9]{2})\z"
+MEMORY_TEXT = r"^\s*([0-9]+(?:\.[0-9]+)?)\s*([kKmMgGtT][bB])\s*\z"
 _UNIT_KB = {"kb": 1, "mb": 1024, "gb": 1024 ** 2, "tb": 1024 ** 3}
 
 

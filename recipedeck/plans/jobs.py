@@ -26,6 +26,50 @@ from recipedeck.sources.store import folder_key
 from recipedeck.sources.tables import read_table
 
 
+# Reference SQL (DuckDB dialect, input tables registered as views) stating
+# what some of these jobs return; the tests compare the jobs with it.
+
+SUBMISSION_JOB_IDS_SQL = r"""
+SELECT log_id, run_request_id,
+       nullif(regexp_extract(output, '[0-9]+\.[a-zA-Z0-9]+'), '') AS job_id
+FROM submission_logs
+"""
+
+FAILED_SUBMISSIONS_SQL = r"""
+WITH logs AS (
+  SELECT run_request_id AS request_id, count(*) AS n_logs,
+         count(nullif(regexp_extract(output, '[0-9]+\.[a-zA-Z0-9]+'), '')) AS n_ids
+  FROM submission_logs
+  GROUP BY run_request_id
+)
+SELECT r.request_id, l.request_id IS NOT NULL AS has_log,
+       CAST(coalesce(l.n_logs, 0) AS INTEGER) AS n_logs
+FROM run_requests r
+LEFT JOIN logs l ON l.request_id = r.request_id
+WHERE r.submit_job = 'true' AND coalesce(l.n_ids, 0) = 0
+"""
+
+UPDATE_DEDUP_SQL = """
+SELECT DISTINCT update_id, tracking_id, updated_at, received_at, patch
+FROM status_updates
+"""
+
+LATE_UPDATE_REPORT_SQL = """
+WITH u AS (
+  SELECT DISTINCT update_id, epoch_us(updated_at) AS t_us, epoch_us(received_at) AS r_us
+  FROM status_updates
+), lagged AS (
+  SELECT DATE '1970-01-01' + CAST(floor(t_us / 86400000000.0) AS INTEGER) AS day,
+         floor((r_us - t_us) / 1000000.0) AS lag
+  FROM u
+)
+SELECT day, count(*) AS n_updates, count(*) FILTER (WHERE lag > 3600) AS n_late,
+       CAST(max(lag) AS BIGINT) AS max_lag_seconds
+FROM lagged
+GROUP BY day
+"""
+
+
 def _scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.scan_tracked_jobs(read_table(spark, base_dir, "tracker_issues"))
 
@@ -186,7 +230,7 @@ def resource_usage_by_recipe(spark: SparkSession, base_dir: str) -> DataFrame:
                   f" THEN {V.text_of(V.get('_used', 'walltime'))} END")
     mem = F.expr(f"CASE WHEN {V.is_text(V.get('_used', 'mem'))}"
                  f" THEN {V.text_of(V.get('_used', 'mem'))} END")
-    kb = F.when(mem.rlike(r"^[0-9]+kb$"), F.regexp_extract(mem, r"^([0-9]+)kb$", 1)
+    kb = F.when(mem.rlike(r"^[0-9]+kb\z"), F.regexp_extract(mem, r"^([0-9]+)kb\z", 1)
                 .cast("decimal(38,0)"))
     valid = (staged.withColumn("_secs", Z.hms_seconds(wall)).withColumn("_kb", kb)
              .filter(F.col("_secs").isNotNull()))

@@ -28,7 +28,7 @@ def parse_receipts(receipts: DataFrame, content_col: str = "content") -> DataFra
     ``wait_for_completion`` is true only for the exact text ``true``.
     """
     lines = F.filter(
-        F.transform(F.split(F.col(content_col), "\n"), lambda l: F.regexp_replace(l, "\r$", "")),
+        F.transform(F.split(F.col(content_col), "\n"), lambda l: F.regexp_replace(l, r"\r\z", "")),
         lambda l: F.instr(l, "=") > 0)
     pairs = F.transform(lines, lambda l: F.struct(
         F.substring_index(l, "=", 1).alias("k"),
