@@ -237,7 +237,7 @@ def resource_usage_by_recipe(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid.groupBy("recipe_name", "recipe_type").agg(
         F.count(F.lit(1)).alias("n_jobs"),
         F.max("_secs").cast("bigint").alias("max_walltime_seconds"),
-        F.avg("_secs").cast("double").alias("mean_walltime_seconds"),
+        F.avg(F.col("_secs").cast("double")).alias("mean_walltime_seconds"),
         F.max("_kb").cast("bigint").alias("max_mem_kb"))
 
 
