@@ -181,7 +181,13 @@ def matrix_documents(spark: SparkSession, base_dir: str, out_dir: str | None = N
     docs = (M.matrix_documents(MatrixInputs(spark, base_dir).item_lists())
             .select("request_id", "document").persist(StorageLevel.MEMORY_AND_DISK))
     current = store.latest(spark, root)
-    store.write_version(docs.select("document", "request_id"), root,
+    # Requests of one popular manifest arrive together, so the writer would
+    # open most of the files in one task; hashing by request over one
+    # partition per core spreads them.  The count is explicit so adaptive
+    # execution keeps it instead of merging small partitions.
+    writers = spark.sparkContext.defaultParallelism
+    store.write_version(docs.select("document", "request_id").repartition(writers, "request_id"),
+                        root,
                         (current[0] + 1) if current else 1,
                         partition_by=["request_id"], fmt="text")
     return docs

@@ -8,10 +8,13 @@ from recipedeck.schemas import TABLES
 from recipedeck.session import prepare
 
 
-# Tables whose rows hold text that the jobs parse row by row (YAML manifests,
-# JSON patches and records, issue bodies, receipts, lenient configs).
-PARSED_TABLES = frozenset({"manifest_files", "status_updates", "tracker_issues",
-                           "receipt_files", "job_submissions", "run_requests"})
+# Tables whose rows carry heavy per-row work: text parsed row by row (YAML
+# manifests, JSON patches and records, issue bodies, receipts, lenient
+# configs), and matrix requests, each of which expands into a whole matrix
+# and document.
+ROW_HEAVY_TABLES = frozenset({"manifest_files", "status_updates", "tracker_issues",
+                              "receipt_files", "job_submissions", "run_requests",
+                              "matrix_requests"})
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -33,12 +36,12 @@ def spread(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``{base_dir}/{name}.parquet`` with the table's declared schema.
 
-    Tables that are parsed row by row are spread over all cores first when
+    Tables with heavy per-row work are spread over all cores first when
     they arrive in too few partitions (see ``spread``).
     """
     prepare(spark)
     df = spark.read.schema(TABLES[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in PARSED_TABLES else df
+    return spread(df) if name in ROW_HEAVY_TABLES else df
 
 
 def read_stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None):
