@@ -85,10 +85,17 @@ def dedup_updates(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["update_id"])
 
 
+def with_patch(updates: DataFrame) -> DataFrame:
+    """Add ``patch_map``: the patch when it is a JSON object, else null.
+
+    Repeated keys in a patch keep their last value.
+    """
+    return updates.withColumn("patch_map", F.expr(V.json_object_expr("patch")))
+
+
 def patch_rows(updates: DataFrame) -> DataFrame:
-    """Updates whose patch is a JSON object, with ``patch_map`` (repeated keys: last wins)."""
-    return (updates.withColumn("patch_map", F.expr(V.json_object_expr("patch")))
-            .filter(F.col("patch_map").isNotNull()))
+    """Updates whose patch is a JSON object, with ``patch_map``."""
+    return with_patch(updates).filter(F.col("patch_map").isNotNull())
 
 
 def fold_patches(patches: DataFrame) -> DataFrame:
@@ -98,18 +105,29 @@ def fold_patches(patches: DataFrame) -> DataFrame:
     ``(updated_at, update_id)`` wins.  Repeated deliveries of an update are
     identical rows, so they cannot change a winner and the input needs no
     deduplication shuffle: updates are counted by distinct ``update_id``,
-    which moves only (tracking_id, update_id) pairs.  Columns:
-    ``tracking_id, fields`` (``map<string,variant>``), ``n_updates``,
-    ``last_update``.
+    which moves only (tracking_id, update_id) pairs.
+
+    ``patches`` is ``with_patch`` output; an update whose ``patch_map`` is
+    null does not apply.  It is skipped inside each aggregate rather than by a
+    filter in front, which the optimizer would push below the parse and so
+    parse every patch twice.  Columns: ``tracking_id, fields``
+    (``map<string,variant>``), ``n_updates``, ``last_update``.
     """
+    # explode_outer plus a test on the generated key: a plain explode makes
+    # the optimizer add a size test on the map in front of the parse.
     per_key = (patches.select("tracking_id", "updated_at", "update_id",
-                              F.explode("patch_map").alias("key", "value"))
+                              F.explode_outer("patch_map").alias("key", "value"))
+               .filter(F.col("key").isNotNull())
                .groupBy("tracking_id", "key")
                .agg(F.max_by("value", F.struct("updated_at", "update_id")).alias("value")))
     fields = per_key.groupBy("tracking_id").agg(
         F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("fields"))
-    counts = patches.groupBy("tracking_id").agg(
-        F.count_distinct("update_id").alias("n_updates"), F.max("updated_at").alias("last_update"))
+    applies = F.col("patch_map").isNotNull()
+    counts = (patches.select("tracking_id", F.when(applies, F.col("update_id")).alias("_id"),
+                             F.when(applies, F.col("updated_at")).alias("_at"))
+              .groupBy("tracking_id")
+              .agg(F.count_distinct("_id").alias("n_updates"), F.max("_at").alias("last_update"))
+              .filter(F.col("n_updates") > 0))
     return counts.join(fields, "tracking_id", "left")
 
 
@@ -146,7 +164,7 @@ def apply_updates(jobs: DataFrame, folded: DataFrame) -> DataFrame:
 
 def current_jobs(jobs: DataFrame, updates: DataFrame) -> DataFrame:
     """``apply_updates`` over raw status updates, repeated deliveries included."""
-    return apply_updates(jobs, fold_patches(patch_rows(updates)))
+    return apply_updates(jobs, fold_patches(with_patch(updates)))
 
 
 def category_of(status_col: str) -> F.Column:
