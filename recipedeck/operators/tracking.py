@@ -93,11 +93,6 @@ def with_patch(updates: DataFrame) -> DataFrame:
     return updates.withColumn("patch_map", F.expr(V.json_object_expr("patch")))
 
 
-def patch_rows(updates: DataFrame) -> DataFrame:
-    """Updates whose patch is a JSON object, with ``patch_map``."""
-    return with_patch(updates).filter(F.col("patch_map").isNotNull())
-
-
 def fold_patches(patches: DataFrame) -> DataFrame:
     """Per tracking id: the winning value of every key, update count and last time.
 
@@ -229,12 +224,17 @@ def status_events(jobs: DataFrame, updates: DataFrame) -> DataFrame:
     Repeated deliveries are kept: a copy directly follows its original in
     (updated_at, update_id) order with the same status, so it is never a change.
     """
-    patches = patch_rows(updates).filter(
-        F.expr(V.has("patch_map", "status")))
+    # Each patch is parsed once: its status entry is generated as a row and
+    # tested there, where the optimizer cannot push the test below the parse.
+    entries = (with_patch(updates)
+               .select("tracking_id", "updated_at", "update_id",
+                       F.explode_outer(F.map_filter("patch_map", lambda k, _: k == "status"))
+                       .alias("key", "value"))
+               .filter(F.col("key").isNotNull()))
     handles = jobs.select(F.col("handle").alias("tracking_id"))
-    return (patches.join(handles, "tracking_id", "left_semi")
+    return (entries.join(handles, "tracking_id", "left_semi")
             .select(F.col("tracking_id").alias("handle"), "updated_at", "update_id",
-                    F.expr(V.text_of(V.get("patch_map", "status"))).alias("status")))
+                    F.expr(V.text_of("value")).alias("status")))
 
 
 def status_history(jobs: DataFrame, updates: DataFrame, bucket: str = "day") -> DataFrame:

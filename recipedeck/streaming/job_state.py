@@ -36,14 +36,19 @@ DEFAULT_REFRESH = "15 minutes"
 
 
 def _batch_state(batch: DataFrame) -> DataFrame:
-    patches = T.patch_rows(batch)
+    # As in the batch fold, updates whose patch is not a JSON object are
+    # skipped inside each branch, so every patch is parsed once per branch.
+    patches = T.with_patch(batch)
     fields = (patches.select("tracking_id", "updated_at", "update_id",
-                             F.explode("patch_map").alias("key", "value"))
+                             F.explode_outer("patch_map").alias("key", "value"))
+              .filter(F.col("key").isNotNull())
               .select(F.lit("field").alias("kind"), "tracking_id", "key",
                       F.to_json("value").alias("value_json"), "updated_at", "update_id",
                       F.lit(None).cast("long").alias("n_updates")))
-    jobs = patches.groupBy("tracking_id").agg(
-        F.count(F.lit(1)).alias("n_updates"), F.max("updated_at").alias("updated_at")).select(
+    applied_at = F.when(F.col("patch_map").isNotNull(), F.col("updated_at"))
+    jobs = (patches.select("tracking_id", applied_at.alias("_at")).groupBy("tracking_id")
+            .agg(F.count("_at").alias("n_updates"), F.max("_at").alias("updated_at"))
+            .filter(F.col("n_updates") > 0)).select(
         F.lit("job").alias("kind"), "tracking_id", F.lit(None).cast("string").alias("key"),
         F.lit(None).cast("string").alias("value_json"), "updated_at",
         F.lit(None).cast("long").alias("update_id"), "n_updates")
