@@ -70,6 +70,10 @@ GROUP BY day
 """
 
 
+def _root(spark: SparkSession, job: str, base_dir: str, out_dir: str | None) -> str:
+    return out_dir.rstrip("/") if out_dir else table_dir(spark, job, folder_key(base_dir))
+
+
 def _scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.scan_tracked_jobs(read_table(spark, base_dir, "tracker_issues"))
 
@@ -82,8 +86,20 @@ STATE_COLUMNS = ["handle", "status", "gadi_path", "output_files", "last_checked"
                  "record_json"]
 
 
-def tracked_job_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tracked jobs decoded from the tracker export."""
+SCAN_REPORT_SCHEMA = StructType([StructField("outcome", StringType()),
+                                 StructField("n_issues", LongType())])
+
+
+def tracked_job_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tracked jobs decoded from the tracker export; skipped issues are counted.
+
+    Publishes the next version of ``{out}/scan_report``: per decode outcome of
+    the labelled issues, how many there are (``ok`` ones become jobs, the
+    others are skipped).  Returns the tracked jobs.
+    """
+    root = _root(spark, "tracked_job_scan", base_dir, out_dir)
+    store.publish(K.scan_report(read_table(spark, base_dir, "tracker_issues")),
+                  f"{root}/scan_report")
     return _scan(spark, base_dir).select(
         "handle", "issue_number", "issue_url", "tracking_id", "job_id", "recipe_name",
         "recipe_type", "status", F.to_json("record").alias("record_json"))
@@ -307,10 +323,6 @@ def latest_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
         "file_path", "receipt_id", "job_id", "submission_time", "recipe_name", "recipe_type")
 
 
-def _root(spark: SparkSession, job: str, base_dir: str, out_dir: str | None) -> str:
-    return out_dir.rstrip("/") if out_dir else table_dir(spark, job, folder_key(base_dir))
-
-
 CURRENT_RECEIPT_COLUMNS = ["file_path", "receipt_id", "job_id", "submission_time",
                            "recipe_name", "recipe_type"]
 

@@ -16,6 +16,10 @@ from recipedeck.sources.store import folder_key
 from recipedeck.sources.tables import read_table
 
 
+def _root(spark: SparkSession, job: str, base_dir: str, out_dir: str | None) -> str:
+    return out_dir.rstrip("/") if out_dir else table_dir(spark, job, folder_key(base_dir))
+
+
 def load_manifests(spark: SparkSession, base_dir: str, persist: bool = True) -> DataFrame:
     """Parsed manifests; kept for reuse because the YAML parse runs in Python."""
     parsed = parse_manifests(read_table(spark, base_dir, "manifest_files"))
@@ -28,11 +32,23 @@ def manifest_parse(spark: SparkSession, base_dir: str) -> DataFrame:
         "file_path", "ok", "n_recipes", "has_defaults")
 
 
-def manifest_parse_errors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Manifest files that cannot yield a matrix, with the first error kind."""
-    return (load_manifests(spark, base_dir, persist=False)
-            .filter(F.col("error_kind").isNotNull())
-            .select("file_path", "error_kind", "message"))
+PARSE_ERRORS_SCHEMA = StructType([StructField("file_path", StringType()),
+                                  StructField("error_kind", StringType()),
+                                  StructField("message", StringType())])
+
+
+def manifest_parse_errors(spark: SparkSession, base_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Quarantine the manifest files that cannot yield a matrix, with the first error kind.
+
+    Publishes the next version of ``{out}/quarantine`` and returns it as written.
+    """
+    root = _root(spark, "manifest_parse_errors", base_dir, out_dir)
+    errors = (load_manifests(spark, base_dir, persist=False)
+              .filter(F.col("error_kind").isNotNull())
+              .select(*PARSE_ERRORS_SCHEMA.fieldNames()))
+    written = store.publish(errors, f"{root}/quarantine")
+    return spark.read.schema(PARSE_ERRORS_SCHEMA).parquet(written)
 
 
 def recipe_explode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,8 +154,6 @@ def selection_request_report(spark: SparkSession, base_dir: str) -> DataFrame:
                 F.col("n_missing").cast("int").alias("n_missing")))
 
 
-
-
 MATRIX_SCHEMA = StructType(
     [StructField("request_id", LongType()), StructField("pos", IntegerType())]
     + [StructField(c, StringType()) for c in C.MATRIX_COLUMNS])
@@ -147,10 +161,6 @@ QUARANTINE_SCHEMA = StructType([StructField("request_id", LongType()),
                                 StructField("reason", StringType())])
 
 
-def _root(spark: SparkSession, job: str, base_dir: str, out_dir: str | None) -> str:
-    return out_dir.rstrip("/") if out_dir else table_dir(spark, job, folder_key(base_dir))
-
-
 def manifest_matrix_build(spark: SparkSession, base_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Expand every matrix request into run-matrix rows and publish them.

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
+import yaml
+
 import model
 from recipedeck.plans import manifests as J
 
@@ -130,3 +133,54 @@ def test_incremental_refresh_equals_full_build(spark, small, tmp_path):
     full = sorted(tuple(r) for r in J.manifest_matrix_build(
         spark, small, str(tmp_path / "full")).collect())
     assert first == full and again == full
+
+
+def _has_date(value):
+    if isinstance(value, (dt.date, dt.datetime)):
+        return True
+    if isinstance(value, dict):
+        return any(_has_date(v) for v in value.values())
+    if isinstance(value, list):
+        return any(_has_date(v) for v in value)
+    return False
+
+
+def _error_kind(content):
+    if content is None or all(not l.strip() or l.strip().startswith("#")
+                              for l in content.splitlines()):
+        return "empty"
+    try:
+        doc = yaml.safe_load(content)
+    except yaml.YAMLError:
+        return "yaml_syntax"
+    if not isinstance(doc, dict):
+        return "not_mapping"
+    recipes = doc.get("recipes")
+    defaults = doc.get("defaults")
+    if ("recipes" in doc and recipes is not None
+            and not (isinstance(recipes, list) and all(isinstance(r, dict) for r in recipes))):
+        return "not_mapping"
+    if "defaults" in doc and defaults is not None and not isinstance(defaults, dict):
+        return "not_mapping"
+    if "recipes" in doc and recipes is None:
+        return "recipes_null"
+    recipes = recipes or []
+    if "defaults" in doc and defaults is None and recipes:
+        return "defaults_null"
+    if any("name" not in r for r in recipes):
+        return "missing_name"
+    configs = [r.get("config") for r in recipes] + [(defaults or {}).get("config")]
+    if any(isinstance(c, dict) and _has_date(c) for c in configs):
+        return "date_in_config"
+    return None
+
+
+def test_parse_errors_match_model(spark, folder, tmp_path):
+    want = {}
+    for row in model.load(folder, "manifest_files"):
+        kind = _error_kind(row["content"])
+        if kind is not None:
+            want[row["file_path"]] = kind
+    got = {r["file_path"]: r["error_kind"]
+           for r in _rows(J.manifest_parse_errors(spark, folder, str(tmp_path / "errors")))}
+    assert got == want

@@ -25,6 +25,17 @@ def test_payload_extraction_and_scan(spark, folder):
     assert scanned == set(model.tracked_jobs(folder))
 
 
+def test_scan_counts_skipped_issues(spark, folder, tmp_path):
+    out = tmp_path / "scan"
+    jobs = J.tracked_job_scan(spark, folder, str(out))
+    (version,) = [p for p in (out / "scan_report").iterdir() if (p / "_SUCCESS").exists()]
+    report = {r["outcome"]: r["n_issues"]
+              for r in spark.read.parquet(str(version)).collect()}
+    assert report == {r["outcome"]: r["n_issues"]
+                      for r in J.tracked_issue_outcomes(spark, folder).collect()}
+    assert report.get("ok", 0) == jobs.count()
+
+
 def test_issue_outcomes_count_labelled_issues(spark, folder):
     want = {}
     for issue in model.load(folder, "tracker_issues"):
