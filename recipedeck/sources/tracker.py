@@ -49,7 +49,9 @@ def scan_tracked_jobs(issues: DataFrame) -> DataFrame:
     ``body``, ``labels`` (names), ``record`` and the record's text fields.
     """
     labelled = issues.filter(F.exists("labels", lambda l: l["name"] == TRACKING_LABEL))
-    decoded = with_payload(labelled).filter(F.col("outcome") == "ok")
+    # A decoded record implies every earlier outcome test passed; testing it
+    # alone keeps the pushed-down filter to one payload extraction per body.
+    decoded = with_payload(labelled).filter(F.col("record").isNotNull())
     fields = [F.expr(V.text_of(V.get("record", k))).alias(k)
               for k in ("tracking_id", "job_id", "recipe_name", "recipe_type", "status")]
     return decoded.select(
