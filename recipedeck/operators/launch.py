@@ -86,6 +86,18 @@ def with_config(requests: DataFrame, text_col: str = "recipe_config") -> DataFra
                 f"coalesce({V.as_map('try_parse_json(config_json)')}, {V.EMPTY_ATTRS})")))
 
 
+def with_json_config(rows: DataFrame, text_col: str = "recipe_config") -> DataFrame:
+    """Add ``config`` (``map<string,variant>``) from config text that is JSON.
+
+    For rows whose config this library wrote itself (matrix rows carry the
+    merged config as JSON text or null), so no lenient recovery and no Python
+    is needed: anything that is not a JSON object is the empty config, as it
+    would be after ``with_config``.
+    """
+    return rows.withColumn("config", F.expr(
+        f"coalesce({V.as_map(f'try_parse_json({text_col})')}, {V.EMPTY_ATTRS})"))
+
+
 def resolve_resources(requests: DataFrame) -> DataFrame:
     """Add queue, memory, walltime, group, storage and max_parallel_tasks.
 

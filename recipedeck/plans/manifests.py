@@ -208,5 +208,5 @@ def matrix_resource_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     from recipedeck.operators import launch as L
 
     rows = MatrixInputs(spark, base_dir).matrix()
-    checked = L.validate_resources(L.resolve_resources(L.with_config(rows)))
+    checked = L.validate_resources(L.resolve_resources(L.with_json_config(rows)))
     return checked.filter(F.size("violations") > 0).select("request_id", "pos", "violations")

@@ -184,3 +184,15 @@ def test_parse_errors_match_model(spark, folder, tmp_path):
     got = {r["file_path"]: r["error_kind"]
            for r in _rows(J.manifest_parse_errors(spark, folder, str(tmp_path / "errors")))}
     assert got == want
+
+
+def test_matrix_resource_violations_match_model(spark, folder):
+    want = {}
+    for rid, exp in model.request_results(folder).items():
+        for pos, proj in exp["rows"] or []:
+            found = model.violations(model.resources(proj))
+            if found:
+                want[(rid, pos)] = found
+    got = {(r["request_id"], r["pos"]): r["violations"]
+           for r in _rows(J.matrix_resource_violations(spark, folder))}
+    assert got == want
