@@ -107,12 +107,25 @@ class MatrixInputs:
                          else read_table(spark, base_dir, "matrix_requests"))
         self.recipes = C.explode_recipes(self.manifests)
         self.enabled_rows = C.enabled_matrix_rows(self.manifests)
+        self._outcomes = None
+        self._selected = None
 
     def outcomes(self) -> DataFrame:
-        return M.request_outcomes(self.requests, self.manifests, self.recipes, self.enabled_rows)
+        """Per-request outcome, kept: about one small row per request, used by
+        several branches of every request job."""
+        if self._outcomes is None:
+            self._outcomes = M.request_outcomes(
+                self.requests, self.manifests, self.recipes, self.enabled_rows,
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._outcomes
 
     def selected(self) -> DataFrame:
-        return M.selected_entries(self.requests, self.manifests, self.recipes)
+        """Selected entries of requests with a selection, kept like ``outcomes``."""
+        if self._selected is None:
+            self._selected = M.selected_entries(
+                self.requests, self.manifests, self.recipes,
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._selected
 
     def matrix(self) -> DataFrame:
         return M.matrix_rows(self.outcomes(), self.enabled_rows, self.selected())
@@ -170,12 +183,11 @@ def manifest_matrix_build(spark: SparkSession, base_dir: str,
     """
     root = _root(spark, "manifest_matrix_build", base_dir, out_dir)
     m = MatrixInputs(spark, base_dir)
-    outcomes = m.outcomes().persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = m.outcomes()
     matrix = M.matrix_rows(outcomes, m.enabled_rows, m.selected())
     written = store.publish(matrix.select(*MATRIX_SCHEMA.fieldNames()), f"{root}/matrix")
     store.publish(outcomes.filter(~F.col("matrix_ok")).select("request_id", "reason"),
                   f"{root}/quarantine")
-    outcomes.unpersist()
     return spark.read.schema(MATRIX_SCHEMA).parquet(written)
 
 
