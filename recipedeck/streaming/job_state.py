@@ -11,6 +11,7 @@ nothing.  The tracked jobs come from the tracker export as a static table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -91,14 +92,25 @@ def current_state(spark: SparkSession, jobs: DataFrame, root: str) -> DataFrame:
     return T.apply_updates(jobs, folded_from_state(read_state(spark, root)))
 
 
+def _has_version(spark: SparkSession, root: str, version: int) -> bool:
+    return any(v == version for v, _ in store.committed_versions(spark, root))
+
+
 def _fold_batch(spark: SparkSession, root: str, jobs: DataFrame, summary: bool):
     def fold(batch: DataFrame, batch_id: int) -> None:
+        # State and summary are checked separately, so a replay after a stop
+        # between the two writes still produces the summary of this trigger.
         version = batch_id + 1
-        if any(v == version for v, _ in store.committed_versions(spark, f"{root}/state")):
-            return
-        merged = merge_state(read_state(spark, root), _batch_state(batch))
-        store.write_version(merged, f"{root}/state", version)
-        if summary:
+        if not _has_version(spark, f"{root}/state", version):
+            # The batch feeds two branches; keeping it avoids re-reading the
+            # files and re-running the deduplication for the second one.
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                merged = merge_state(read_state(spark, root), _batch_state(batch))
+                store.write_version(merged, f"{root}/state", version)
+            finally:
+                batch.unpersist()
+        if summary and not _has_version(spark, f"{root}/summary", version):
             state = T.with_current_fields(
                 T.classify_status(current_state(spark, jobs, root)), "recipe_type")
             store.write_version(T.status_summary(state), f"{root}/summary", version)

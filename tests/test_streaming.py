@@ -65,3 +65,21 @@ def test_replayed_batch_changes_nothing(spark, small, tmp_path):
     after = sorted(tuple(r) for r in S.read_state(spark, root).collect())
     assert before == after
     assert len(store.committed_versions(spark, f"{root}/state")) == 1
+
+
+def test_replay_writes_a_missing_summary(spark, small, tmp_path):
+    from recipedeck.sources import store
+    from recipedeck.sources.tables import read_table
+
+    root = str(tmp_path / "gap")
+    jobs = J.K.scan_tracked_jobs(read_table(spark, small, "tracker_issues"))
+    batch = read_table(spark, small, "status_updates").dropDuplicates(["update_id"])
+    S._fold_batch(spark, root, jobs, summary=False)(batch, 0)
+    state = sorted(tuple(r) for r in S.read_state(spark, root).collect())
+    assert store.committed_versions(spark, f"{root}/summary") == []
+    S._fold_batch(spark, root, jobs, summary=True)(batch, 0)
+    assert sorted(tuple(r) for r in S.read_state(spark, root).collect()) == state
+    assert [v for v, _ in store.committed_versions(spark, f"{root}/summary")] == [1]
+    summary = sorted(tuple(r) for r in store.read_latest(
+        spark, f"{root}/summary", S.SUMMARY_SCHEMA).collect())
+    assert summary == sorted(tuple(r) for r in J.status_summary(spark, small).collect())
