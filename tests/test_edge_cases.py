@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recipedeck import schemas
 from recipedeck.operators import catalog as C
+from recipedeck.operators import matrix as M
 from recipedeck.operators import launch as L
 from recipedeck.operators import tracking as T
 from recipedeck.plans.manifests import MatrixInputs
@@ -91,7 +92,6 @@ def test_empty_recipes_give_zero_and_empty_document(spark):
     m = _manifests(spark, {"m.yml": "recipes: []\n"})
     inputs = MatrixInputs(spark, "", manifests=m, requests=_requests(spark, [("m.yml", None)]))
     assert inputs.outcomes().collect()[0]["n_recipes"] == 0
-    from recipedeck.operators import matrix as M
     doc = M.matrix_documents(inputs.item_lists()).collect()[0]["document"]
     assert json.loads(doc) == {"include": []}
 
@@ -174,3 +174,23 @@ def test_update_rules(spark):
     labelled = T.job_labels(T.current_jobs(jobs, updates)).collect()[0]
     assert labelled["new_labels"] == ["job-tracking", "urgent", "status-R"]
     assert labelled["title"] == "\U0001F504 Job: r (1.x) - R"
+
+
+def test_select_first_accepts_text_list_and_table(spark):
+    # Made-up manifest: a name repeated, the first of them disabled.
+    manifests = _manifests(spark, {"m.yml": """
+recipes:
+  - {name: a, enabled: false}
+  - {name: b}
+  - {name: a}
+  - {name: c}
+"""})
+    recipes = C.explode_recipes(manifests)
+    from_text = M.select_first(recipes, M.selection_table(spark, "m.yml", " a, c ,a,zz"))
+    from_list = M.select_first(recipes, M.selection_table(spark, "m.yml", ["a", "c", "zz"]))
+    table = spark.createDataFrame([("m.yml", "c"), ("m.yml", "a"), ("m.yml", "a")],
+                                  "file_path string, name string")
+    from_table = M.select_first(recipes, table)
+    want = [("m.yml", "a", 0, False), ("m.yml", "c", 3, True)]
+    for df in (from_text, from_list, from_table):
+        assert sorted(tuple(r) for r in df.collect()) == want
