@@ -237,16 +237,18 @@ def status_events(jobs: DataFrame, updates: DataFrame) -> DataFrame:
                     F.expr(V.text_of("value")).alias("status")))
 
 
-def status_history(jobs: DataFrame, updates: DataFrame, bucket: str = "day") -> DataFrame:
+def status_history(jobs: DataFrame, updates: DataFrame, bucket: str = "minute") -> DataFrame:
     """Per job, each change of status in (updated_at, update_id) order.
 
     The first update is compared with the record's initial status; nulls
     compare as a value.  A job with a very long history is not ordered in one
-    task: its updates are cut into time buckets and each bucket is ordered on
-    its own, in one window pass that also finds the changes inside the bucket.
-    Only one summary row per bucket (first and last status, number of inner
-    changes) is then ordered per job, to carry the status across bucket
-    boundaries and to number the changes.
+    task: its updates are cut into time buckets (``date_trunc`` units, a
+    minute by default, so even a burst of updates to one job is ordered in
+    small pieces) and each bucket is ordered on its own, in one window pass
+    that also finds the changes inside the bucket.  Only one small summary row
+    per bucket (first and last status, number of inner changes) is then
+    ordered per job, to carry the status across bucket boundaries and to
+    number the changes.
     """
     events = status_events(jobs, updates).withColumn(
         "bucket", F.date_trunc(bucket, "updated_at"))
