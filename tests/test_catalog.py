@@ -196,3 +196,14 @@ def test_matrix_resource_violations_match_model(spark, folder):
     got = {(r["request_id"], r["pos"]): r["violations"]
            for r in _rows(J.matrix_resource_violations(spark, folder))}
     assert got == want
+
+
+def test_matrix_rows_do_not_depend_on_salting(spark, folder):
+    from recipedeck.operators import matrix as M
+
+    m = J.MatrixInputs(spark, folder)
+    runs = [sorted(tuple(r) for r in M.matrix_rows(
+        m.outcomes(), m.enabled_rows, m.selected(), rows_per_salt=k).collect())
+        for k in (1, 3, M.ROWS_PER_SALT)]
+    assert runs[0] == runs[1] == runs[2]
+    assert len(runs[0]) == len(set(runs[0]))
