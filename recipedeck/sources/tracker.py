@@ -49,9 +49,13 @@ def scan_tracked_jobs(issues: DataFrame) -> DataFrame:
     ``body``, ``labels`` (names), ``record`` and the record's text fields.
     """
     labelled = issues.filter(F.exists("labels", lambda l: l["name"] == TRACKING_LABEL))
-    # A decoded record implies every earlier outcome test passed; testing it
-    # alone keeps the pushed-down filter to one payload extraction per body.
-    decoded = with_payload(labelled).filter(F.col("record").isNotNull())
+    # A decoded record implies every earlier outcome test passed.  The record
+    # is produced as a generated row and tested there, where the optimizer
+    # cannot push the test below the decode, so each body is decoded once.
+    decoded = (labelled
+               .select("*", F.explode_outer(F.array(F.expr(V.json_object_expr(
+                   _payload_sql("body"))))).alias("record"))
+               .filter(F.col("record").isNotNull()))
     fields = [F.expr(V.text_of(V.get("record", k))).alias(k)
               for k in ("tracking_id", "job_id", "recipe_name", "recipe_type", "status")]
     return decoded.select(
