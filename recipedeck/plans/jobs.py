@@ -393,7 +393,7 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
-    return store._exists(spark, f"{path}/_SUCCESS")
+    return store.exists(spark, f"{path}/_SUCCESS")
 
 
 def append_ledger(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:

@@ -24,7 +24,7 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return fs.exists(jpath)
 
@@ -38,7 +38,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         match = _VERSION_DIR.match(name)
-        if status.isDirectory() and match and _exists(spark, f"{root}/{name}/_SUCCESS"):
+        if status.isDirectory() and match and exists(spark, f"{root}/{name}/_SUCCESS"):
             found.append((int(match.group(1)), f"{root}/{name}"))
     return sorted(found)
 

@@ -207,3 +207,41 @@ def test_matrix_rows_do_not_depend_on_salting(spark, folder):
         for k in (1, 3, M.ROWS_PER_SALT)]
     assert runs[0] == runs[1] == runs[2]
     assert len(runs[0]) == len(set(runs[0]))
+
+
+def test_incremental_refresh_follows_changed_inputs(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from recipedeck.operators import matrix as M
+    from recipedeck.plans import incremental
+    from recipedeck.sources.manifests import parse_manifests
+    from recipedeck.sources.tables import read_table
+
+    def full_build(files, requests):
+        parsed = parse_manifests(incremental.latest_manifests(files))
+        m = J.MatrixInputs(spark, "", manifests=parsed, requests=requests)
+        return sorted(tuple(r) for r in m.matrix().collect())
+
+    def refresh(files, requests):
+        return sorted(tuple(r) for r in incremental.refresh_matrix(
+            spark, files, requests, root, buckets=8).collect())
+
+    root = str(tmp_path / "inc")
+    files = read_table(spark, small, "manifest_files")
+    requests = read_table(spark, small, "matrix_requests")
+    assert refresh(files, requests) == full_build(files, requests)
+
+    # Newer versions of a few manifests: the same paths with their last
+    # recipe entry dropped, one second later.
+    paths = [r["file_path"] for r in files.orderBy("file_path").limit(5).collect()]
+    newer = (files.filter(F.col("file_path").isin(paths))
+             .withColumn("content", F.regexp_replace("content", r"(?s)\n  - [^\n]*(\n    [^\n]*)*\s*$", "\n"))
+             .withColumn("modified_at", F.col("modified_at") + F.expr("INTERVAL 1 SECOND")))
+    files2 = files.unionByName(newer)
+    # Made-up change to the requests: drop some, add copies of others under new ids.
+    requests2 = (requests.filter(F.col("request_id") % 7 != 0)
+                 .unionByName(requests.filter(F.col("request_id") % 5 == 0)
+                              .withColumn("request_id", F.col("request_id") + 1_000_000)))
+    assert refresh(files2, requests2) == full_build(files2, requests2)
+    assert refresh(files2, requests2) == full_build(files2, requests2)
+    assert refresh(files, requests) == full_build(files, requests)
