@@ -400,11 +400,18 @@ def append_ledger(spark: SparkSession, records: DataFrame, path: str) -> DataFra
     """Append job records not yet in the ledger, partitioned by UTC day; return the ledger.
 
     Records whose ``submission_id`` is already present are skipped, so
-    appending the same batch twice, or again after a stop, adds nothing.
+    appending the same batch twice, or again after a stop, adds nothing.  A
+    submission's day never changes, so only the ledger days that the batch
+    touches are read: a filter on the partition column, so the scan skips
+    every other day folder instead of reading every id ever appended.
     """
-    existing = read_ledger(spark, path).select("submission_id")
-    fresh = (records.join(existing, "submission_id", "left_anti")
-             .withColumn("day", F.date_format("submitted_at", "yyyy-MM-dd"))
+    staged = records.withColumn("day", F.date_format("submitted_at", "yyyy-MM-dd"))
+    # One small row per UTC day the batch spans, not per record.
+    days = sorted(r["day"] for r in staged.select("day").distinct().collect()
+                  if r["day"] is not None)
+    existing = (read_ledger(spark, path).filter(F.col("day").isin(days))
+                .select("submission_id", "day"))
+    fresh = (staged.join(existing, ["submission_id", "day"], "left_anti")
              .select(*LEDGER_SCHEMA.fieldNames()))
     fresh.write.mode("append").partitionBy("day").parquet(path)
     return read_ledger(spark, path)
