@@ -130,6 +130,12 @@ class MatrixInputs:
     def matrix(self) -> DataFrame:
         return M.matrix_rows(self.outcomes(), self.enabled_rows, self.selected())
 
+    def release(self) -> None:
+        """Drop the kept frames; for jobs that have written their results."""
+        for df in (self._outcomes, self._selected, self.manifests):
+            if df is not None:
+                df.unpersist()
+
     def item_lists(self) -> DataFrame:
         return M.matrix_item_lists(self.outcomes(), self.enabled_rows, self.selected())
 
@@ -188,6 +194,7 @@ def manifest_matrix_build(spark: SparkSession, base_dir: str,
     written = store.publish(matrix.select(*MATRIX_SCHEMA.fieldNames()), f"{root}/matrix")
     store.publish(outcomes.filter(~F.col("matrix_ok")).select("request_id", "reason"),
                   f"{root}/quarantine")
+    m.release()
     return spark.read.schema(MATRIX_SCHEMA).parquet(written)
 
 
