@@ -135,9 +135,15 @@ def _run(spark: SparkSession, base_dir: str, out_dir: str | None, summary: bool,
     name = "status_summary_stream" if summary else "job_state_stream"
     root = out_dir.rstrip("/") if out_dir else table_dir(spark, name, folder_key(base_dir))
     jobs = K.scan_tracked_jobs(read_table(spark, base_dir, "tracker_issues"))
+    if summary:
+        # Every trigger joins the state with the tracked jobs; keep the static
+        # scan instead of re-reading and re-decoding the export each time.
+        jobs = jobs.persist(StorageLevel.MEMORY_AND_DISK)
     updates = read_stream_table(spark, base_dir, "status_updates", max_files)
     query = start(spark, updates, jobs, root, summary=summary)
     query.awaitTermination()
+    if summary:
+        jobs.unpersist()
     return root, jobs
 
 
