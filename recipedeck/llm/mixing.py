@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recipedeck.llm.tables import read_corpus
+from recipedeck.llm.tables import read_corpus, saved
 
 #: Weights of the sources in the order of their names, repeating.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2.0
+#: Up to so many sources, their rates are sent to every task.
+MAX_BROADCAST_SOURCES = 100_000
 _SEED = 20_240_501
 
 
@@ -46,17 +48,20 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     return levelled.select("source", "source_size", target.alias("target"))
 
 
-def _rated(docs: DataFrame, weights: tuple[float, ...], share: float,
-           max_repeats: float) -> DataFrame:
-    """Every row of ``docs`` as the struct ``row``, with its size, rates and copies."""
-    sized = docs.select(F.struct(*docs.columns).alias("row"), word_count(F.col("text")).alias("size"))
-    sizes = sized.groupBy("row.source").agg(F.sum("size").alias("source_size"))
-    rates = source_targets(sizes, weights, share, max_repeats).withColumn(
-        "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-    draw = F.pmod(F.xxhash64(F.lit(_SEED), "row.doc_id"), F.lit(1 << 40)) / float(1 << 40)
+def _with_copies(docs: DataFrame, row: Column, weights: tuple[float, ...], share: float,
+                 max_repeats: float) -> DataFrame:
+    """``row`` of every document with its size, its source's figures and its copies."""
+    sized = docs.select(row.alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    rates = saved(source_targets(sizes, weights, share, max_repeats).withColumn(
+        "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)))
+    if rates.count() <= MAX_BROADCAST_SOURCES:
+        rates = F.broadcast(rates)  # spares the documents a shuffle by source
+    draw = F.pmod(F.xxhash64(F.lit(_SEED), "d.doc_id"), F.lit(1 << 40)) / float(1 << 40)
     whole = F.floor("rate")
-    return sized.join(rates, F.expr("row.source <=> source")).withColumn(
-        "copies", (whole + (draw < F.col("rate") - whole).cast("int")).cast("int"))
+    return sized.alias("d").join(rates.alias("r"), F.expr("d.source <=> r.source")).select(
+        "row", "size", "source_size", "target",
+        (whole + (draw < F.col("rate") - whole).cast("int")).cast("int").alias("copies"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
@@ -69,7 +74,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
     Null sources count as one source; a source without words has rate 0. Returns
     doc_id, size, source_size, target, copies and taken (size times copies).
     """
-    return _rated(docs.select("doc_id", "text", "source"), weights, share, max_repeats).select(
+    return _with_copies(docs, F.struct("doc_id"), weights, share, max_repeats).select(
         "row.doc_id", "size", "source_size", "target", "copies",
         (F.col("size") * F.col("copies")).alias("taken"))
 
@@ -77,7 +82,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
              share: float = MIX_SHARE, max_repeats: float = MAX_REPEATS) -> DataFrame:
     """``docs`` with each row as many times as the mix takes it."""
-    return (_rated(docs, weights, share, max_repeats).where("copies > 0")
+    return (_with_copies(docs, F.struct(*docs.columns), weights, share, max_repeats).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*"))
 
 
