@@ -25,7 +25,7 @@ from recipedeck.llm.token_count import tokenizer_text
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 2
 #: Rows numbered by one window partition, about.
-ROWS_PER_RANKING = 200_000
+ROWS_PER_RANKING = 10_000
 
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
