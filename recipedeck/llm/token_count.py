@@ -23,7 +23,6 @@ CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 TOKEN_LIMIT = 2048
 _MAX_CACHED_WORDS = 400_000
-_MAX_WORD_CHARS = 256
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -33,7 +32,8 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer without truncation or padding."""
+    """The tokenizer without truncation or padding, on one thread: Spark runs a task per core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -85,12 +85,12 @@ class _WordTokens(dict):
         super().__init__()
         self.tokenizer = tokenizer
 
-    def add(self, words: set[str]) -> None:
-        if len(self) + len(words) > _MAX_CACHED_WORDS:
+    def learn(self, words: list[str]) -> None:
+        """Encode those of ``words`` not known yet, forgetting the others if there are too many."""
+        if len(self) > _MAX_CACHED_WORDS:
             self.clear()
-        listed = list(words)
-        for word, encoded in zip(listed, self.tokenizer.encode_batch_fast(
-                listed, add_special_tokens=False)):
+        new = list({word for word in words if word not in self})
+        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[word] = len(encoded)
 
 
@@ -109,9 +109,7 @@ def token_count(text: Column, definition: str, chunk: int = CHUNK_CHARS) -> Colu
                 counts.append(count_in_chunks(words.tokenizer, value, chunk))
                 continue
             split = value.split(" ")
-            new = set(split) - words.keys()
-            if new:
-                words.add(new if len(words) + len(new) <= _MAX_CACHED_WORDS else set(split))
+            words.learn(split)
             counts.append(sum(map(words.__getitem__, split)))
         return pa.array(counts, pa.int64())
 
