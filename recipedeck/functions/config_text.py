@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import ast
 import json
+import re
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -23,73 +25,50 @@ RECOVERED = StructType([StructField("config_form", StringType()),
                         StructField("config_json", StringType())])
 
 
-def _top_level_pieces(body: str) -> list[str]:
-    """Split at commas that are not inside braces; strip and drop empty pieces."""
-    pieces, depth, current = [], 0, []
-    for ch in body + ",":
-        if ch == "," and depth == 0:
-            piece = "".join(current).strip()
-            if piece:
-                pieces.append(piece)
-            current = []
-            continue
-        if ch == "{":
-            depth += 1
-        elif ch == "}":
-            depth -= 1
-        current.append(ch)
-    return pieces
+_DECIMAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+_QUOTED = re.compile(r'".*"', re.DOTALL)
 
 
-def _quoted(token: str) -> bool:
-    return token.startswith('"') and token.endswith('"')
+def _outer_parts(body: str) -> list[str]:
+    """``body`` cut at the commas that no brace encloses."""
+    signs = list(re.finditer(r"[{},]", body))
+    levels = accumulate({"{": 1, "}": -1}.get(sign[0], 0) for sign in signs)
+    cuts = [sign.start() for sign, level in zip(signs, levels) if sign[0] == "," and level == 0]
+    return [body[start:end] for start, end in zip([0, *(cut + 1 for cut in cuts)], [*cuts, None])]
 
 
-def _reads_as_float(token: str) -> bool:
-    try:
-        float(token)
-    except ValueError:
-        return False
-    return True
+def _object_text(text: str) -> str:
+    """JSON text of a ``{k: v, ...}`` form: bare keys and values quoted, decimals left as they are."""
+    members = []
+    for part in _outer_parts(text[1:-1]):
+        key, colon, value = (side.strip() for side in part.partition(":"))
+        if colon:
+            bare_value = not (_QUOTED.fullmatch(value) or _DECIMAL.fullmatch(value))
+            members.append((key if _QUOTED.fullmatch(key) else f'"{key}"')
+                           + ":" + (f'"{value}"' if bare_value else value))
+    return "{" + ",".join(members) + "}"
 
 
-def repair_unquoted(text: str):
-    """Quote the keys and text values of a ``{k: v, ...}`` form; None if it fails."""
-    if not (text.startswith("{") and text.endswith("}")):
-        return None
-    fixed = []
-    for piece in _top_level_pieces(text[1:-1].strip()):
-        if ":" not in piece:
-            continue
-        key, value = (part.strip() for part in piece.split(":", 1))
-        if not _quoted(key):
-            key = f'"{key}"'
-        if not (_quoted(value) or _reads_as_float(value)):
-            value = f'"{value}"'
-        fixed.append(f"{key}: {value}")
+def _strict_json(value) -> str | None:
+    """``value`` as JSON text if it is a mapping that JSON can express."""
     try:
-        obj = json.loads("{" + ", ".join(fixed) + "}")
-    except ValueError:
+        return json.dumps(value, ensure_ascii=False, allow_nan=False) if isinstance(value, dict) else None
+    except (TypeError, ValueError):
         return None
-    return obj if isinstance(obj, dict) else None
 
 
 def recover_config(text):
     """(form, JSON text) for config text that is not plain JSON."""
-    if text is None:
-        return None, None
-    try:
-        literal = ast.literal_eval(text)
-    except Exception:
-        literal = None
-    if isinstance(literal, dict):
+    readers = [("python", ast.literal_eval)]
+    if text.startswith("{") and text.endswith("}"):
+        readers.append(("repaired", lambda braced: json.loads(_object_text(braced))))
+    for form, read in readers:
         try:
-            return "python", json.dumps(literal, ensure_ascii=False)
-        except (TypeError, ValueError):
-            pass
-    repaired = repair_unquoted(text)
-    if repaired is not None:
-        return "repaired", json.dumps(repaired, ensure_ascii=False)
+            found = _strict_json(read(text))
+        except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+            continue  # not this form
+        if found is not None:
+            return form, found
     return "invalid", "{}"
 
 

@@ -58,18 +58,35 @@ def field_or(m: str, key: str, fallback: str | None) -> str:
 
 _OBJECT_SHAPE = r"(?s)^\\s*[{].*[}]\\s*$"
 
+UTC_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+
 
 def json_object_expr(text_sql: str) -> str:
     """SQL for JSON text read as an object map; null unless the whole text is one object.
 
-    Repeated keys keep their last value (see ``recipedeck.session``).
+    Repeated keys keep their last value (see ``recipedeck.session``).  The JSON
+    parser ignores what follows the first value, so the text is parsed as the
+    first item of a list that ends with the text's hash: with anything after the
+    object, the second item would not be that hash.
     """
-    return ("CASE WHEN " + text_sql + " RLIKE '" + _OBJECT_SHAPE + "' THEN try_variant_get("
-            "try_parse_json(" + text_sql + "), '$', 'map<string,variant>') END")
+    listed = f"try_parse_json(concat('[', {text_sql}, ',', xxhash64({text_sql}), ']'))"
+    whole = (f"transform(array({listed}), p_ -> CASE WHEN try_variant_get(p_, '$[1]', 'bigint') ="
+             f" xxhash64({text_sql}) THEN try_variant_get(p_, '$[0]', 'map<string,variant>') END)[0]")
+    return f"CASE WHEN {text_sql} RLIKE '{_OBJECT_SHAPE}' THEN {whole} END"
+
+
+def utc_wall_time(ts: str) -> str:
+    """SQL for a timestamp's UTC date and time, whole seconds, in any session time zone."""
+    return f"({UTC_EPOCH} + make_dt_interval(0, 0, 0, cast(unix_seconds({ts}) as decimal(18, 6))))"
+
+
+def utc_day(ts: str) -> str:
+    """SQL for the UTC date of a timestamp."""
+    return f"cast({utc_wall_time(ts)} as date)"
 
 
 def iso_utc(ts: str) -> str:
     """SQL for a timestamp as ISO-8601 UTC text, microseconds only when present."""
-    return (f"concat(date_format({ts}, \"yyyy-MM-dd'T'HH:mm:ss\"),"
-            f" CASE WHEN unix_micros({ts}) % 1000000 <> 0"
-            f" THEN date_format({ts}, '.SSSSSS') ELSE '' END, '+00:00')")
+    micros = f"pmod(unix_micros({ts}), 1000000)"
+    return (f"concat(replace(cast({utc_wall_time(ts)} as string), ' ', 'T'), CASE WHEN {micros} <> 0"
+            f" THEN concat('.', lpad({micros}, 6, '0')) ELSE '' END, '+00:00')")

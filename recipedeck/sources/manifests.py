@@ -66,19 +66,26 @@ def _key_text(key) -> str:
     return str(key)
 
 
-def _plain(value):
-    """YAML value -> JSON-ready value; dates become their ISO text."""
+def _dump(value) -> str:
+    """YAML value -> JSON text; dates become their ISO text.
+
+    Fractions are written with an exponent, which keeps them floating point where
+    the text is parsed again: the version ``2.0`` stays ``2.0``.
+    """
     if isinstance(value, dict):
-        return {_key_text(k): _plain(v) for k, v in value.items()}
+        texts = {_key_text(k): _dump(v) for k, v in value.items()}
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{v}" for k, v in texts.items()) + "}"
     if isinstance(value, (list, tuple, set)):
-        return [_plain(v) for v in value]
+        return "[" + ",".join(map(_dump, value)) + "]"
+    if isinstance(value, float) and math.isfinite(value):
+        return repr(value) if "e" in repr(value) else f"{value!r}e0"
     if isinstance(value, (_dt.date, _dt.datetime)):
-        return value.isoformat() if isinstance(value, _dt.datetime) else str(value)
-    if isinstance(value, float) and not math.isfinite(value):
-        return str(value)
-    if isinstance(value, bytes):
-        return value.decode("latin-1")
-    return value
+        value = value.isoformat()
+    elif isinstance(value, float):
+        value = str(value)
+    elif isinstance(value, bytes):
+        value = value.decode("latin-1")
+    return json.dumps(value, ensure_ascii=False)
 
 
 def _has_date(value) -> bool:
@@ -91,10 +98,6 @@ def _has_date(value) -> bool:
     return False
 
 
-def _dump(value) -> str:
-    return json.dumps(_plain(value), ensure_ascii=False, separators=(",", ":"))
-
-
 def _is_blank(text: str) -> bool:
     for line in text.splitlines():
         stripped = line.strip()
@@ -113,14 +116,22 @@ def _state(doc: dict, key: str, kind) -> str:
 
 
 def describe_manifest(text):
-    """Parse one manifest; returns the PARSED_SCHEMA fields after modified_at."""
+    """Parse one manifest; returns the PARSED_SCHEMA fields after modified_at.
+
+    Whatever a file holds, it only fails itself: dates that do not exist, tags
+    that do not fit their value and aliases of their own parent are errors that
+    the YAML library does not report as its own.
+    """
     if text is None or _is_blank(text):
         return ("empty", "manifest has no content", None, None, None, None, None, False)
     try:
-        doc = yaml.load(text, Loader=_LOADER)
-    except yaml.YAMLError as exc:
-        return ("yaml_syntax", str(exc).replace("\n", " ")[:500],
-                None, None, None, None, None, False)
+        return _describe_document(yaml.load(text, Loader=_LOADER))
+    except Exception as exc:
+        message = str(exc).replace("\n", " ") or type(exc).__name__
+        return ("yaml_syntax", message, None, None, None, None, None, False)
+
+
+def _describe_document(doc):
     if not isinstance(doc, dict):
         return ("not_mapping", f"top level is {type(doc).__name__}",
                 None, None, None, None, None, False)

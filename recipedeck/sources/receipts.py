@@ -14,6 +14,11 @@ RECEIPT_KEYS = ["job_id", "gadi_path", "repository_path", "status", "submission_
 # suffix after a hyphen is not part of it).
 JOB_ID_PATTERN = r"[0-9]+\.[a-zA-Z0-9]+"
 
+# A date, a time and an offset. Spark would also read a lone time as one of today,
+# and a time without an offset as one in the session's time zone.
+OFFSET_TIME_PATTERN = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?"
+                       r" ?(Z|[+-]\d{2}(:?\d{2})?)\z")
+
 
 def _key_is(key: str):
     return lambda pair: pair["k"] == key
@@ -39,7 +44,8 @@ def parse_receipts(receipts: DataFrame, content_col: str = "content") -> DataFra
         matching = F.filter("_kv", _key_is(key))
         cols.append(F.when(F.size(matching) > 0, F.element_at(matching, -1)["v"]).alias(key))
     out = staged.select("*", *cols).drop("_kv")
-    return out.withColumn("submission_time", F.expr("try_to_timestamp(submission_time)")) \
+    return out.withColumn("submission_time", F.when(
+        F.col("submission_time").rlike(OFFSET_TIME_PATTERN), F.expr("try_to_timestamp(submission_time)"))) \
         .withColumn("wait_for_completion",
                     F.when(F.col("wait_for_completion").isNull(), F.lit(None).cast("boolean"))
                     .otherwise(F.col("wait_for_completion") == "true")) \
