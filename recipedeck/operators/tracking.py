@@ -36,7 +36,8 @@ def job_records(submissions: DataFrame) -> DataFrame:
     job_id = F.expr(f"CASE WHEN {V.has('_data', 'job_id')}"
                     f" THEN {V.text_of(V.get('_data', 'job_id'))} ELSE 'unknown' END")
     staged = data.withColumn("job_id", job_id)
-    stamp = F.date_format("submitted_at", "yyyyMMdd-HHmmss")
+    stamp = F.translate(F.replace(F.expr(V.utc_wall_time("submitted_at")).cast("string"),
+                                  F.lit(" "), F.lit("/")), "/-:", "-")
     before, rest = RUN_URL.split("{repo}")
     middle, after = rest.split("{run_id}")
     return staged.select(
@@ -70,7 +71,7 @@ def tracking_id_collisions(records: DataFrame) -> DataFrame:
 def submissions_per_day(records: DataFrame) -> DataFrame:
     """Daily submissions and distinct real job ids per repository and type."""
     real = F.when(~F.col("job_id").isin("unknown", ""), F.col("job_id"))
-    per_job = (records.select(F.to_date("submitted_at").alias("day"), "github_repository",
+    per_job = (records.select(F.expr(V.utc_day("submitted_at")).alias("day"), "github_repository",
                               "recipe_type", real.alias("job"))
                .groupBy("day", "github_repository", "recipe_type", "job")
                .agg(F.count(F.lit(1)).alias("n")))
@@ -97,33 +98,29 @@ def fold_patches(patches: DataFrame) -> DataFrame:
     """Per tracking id: the winning value of every key, update count and last time.
 
     For each key the value from the update with the greatest
-    ``(updated_at, update_id)`` wins.  Repeated deliveries of an update are
-    identical rows, so they cannot change a winner and the input needs no
-    deduplication shuffle: updates are counted by distinct ``update_id``,
-    which moves only (tracking_id, update_id) pairs.
-
-    ``patches`` is ``with_patch`` output; an update whose ``patch_map`` is
-    null does not apply.  It is skipped inside each aggregate rather than by a
-    filter in front, which the optimizer would push below the parse and so
-    parse every patch twice.  Columns: ``tracking_id, fields``
+    ``(updated_at, update_id)`` wins.  ``patches`` is ``with_patch`` output; an
+    update whose ``patch_map`` is null does not apply.  Every other one gives a
+    row per key and one that marks the update itself, so a single pass over the
+    updates yields both winners and counts.  Repeated deliveries are identical
+    rows, which the first aggregate merges.  Columns: ``tracking_id, fields``
     (``map<string,variant>``), ``n_updates``, ``last_update``.
     """
-    # explode_outer plus a test on the generated key: a plain explode makes
-    # the optimizer add a size test on the map in front of the parse.
-    per_key = (patches.select("tracking_id", "updated_at", "update_id",
-                              F.explode_outer("patch_map").alias("key", "value"))
-               .filter(F.col("key").isNotNull())
-               .groupBy("tracking_id", "key")
-               .agg(F.max_by("value", F.struct("updated_at", "update_id")).alias("value")))
-    fields = per_key.groupBy("tracking_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("fields"))
-    applies = F.col("patch_map").isNotNull()
-    counts = (patches.select("tracking_id", F.when(applies, F.col("update_id")).alias("_id"),
-                             F.when(applies, F.col("updated_at")).alias("_at"))
-              .groupBy("tracking_id")
-              .agg(F.count_distinct("_id").alias("n_updates"), F.max("_at").alias("last_update"))
-              .filter(F.col("n_updates") > 0))
-    return counts.join(fields, "tracking_id", "left")
+    entries = F.expr("concat(array(struct(cast(null as string) as key, cast(null as variant) as value)),"
+                     " map_entries(patch_map))")
+    # posexplode_outer and a test on the generated position: a filter on the map, or
+    # a plain explode, would parse every patch twice.
+    rows = (patches.select("tracking_id", "updated_at", "update_id",
+                           F.posexplode_outer(entries).alias("pos", "entry"))
+            .filter(F.col("pos").isNotNull())
+            .select("tracking_id", "updated_at", "update_id", "entry.key", "entry.value",
+                    F.when(F.col("pos") == 0, F.col("update_id")).alias("marked")))
+    winners = rows.groupBy("tracking_id", "key", "marked").agg(
+        F.max_by("value", F.struct("updated_at", "update_id")).alias("value"),
+        F.max("updated_at").alias("at"))
+    return winners.groupBy("tracking_id").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "value"))))
+        .alias("fields"),
+        F.count("marked").alias("n_updates"), F.max("at").alias("last_update"))
 
 
 def apply_updates(jobs: DataFrame, folded: DataFrame) -> DataFrame:
@@ -137,7 +134,10 @@ def apply_updates(jobs: DataFrame, folded: DataFrame) -> DataFrame:
                             "current", "n_updates") if c in jobs.columns]
     joined = jobs.drop(*replaced).join(folded.withColumnRenamed("tracking_id", "handle"),
                                        "handle", "left")
-    patched = V.overlay("record", f"coalesce(fields, {V.EMPTY_ATTRS})")
+    # In the order of their names, so a record's text does not depend on how rows arrived.
+    names = "array_sort(map_keys(fields))"
+    ordered = f"map_from_arrays({names}, transform({names}, n_ -> fields[n_]))"
+    patched = V.overlay("record", f"coalesce({ordered}, {V.EMPTY_ATTRS})")
     stamp = f"parse_json(concat('\"', {V.iso_utc('last_update')}, '\"'))"
     current = (f"CASE WHEN n_updates > 0 THEN map_concat(map_filter({patched},"
                f" (ck_, cv_) -> ck_ <> 'last_checked'), map('last_checked', {stamp}))"
@@ -310,7 +310,7 @@ def status_durations(history: DataFrame) -> DataFrame:
 def late_updates_by_day(updates: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC day of ``updated_at``: distinct updates, late ones and the largest lag."""
     lag = F.floor((F.unix_micros("received_at") - F.unix_micros("updated_at")) / 1_000_000)
-    return (dedup_updates(updates).select(F.to_date("updated_at").alias("day"), lag.alias("lag"))
+    return (dedup_updates(updates).select(F.expr(V.utc_day("updated_at")).alias("day"), lag.alias("lag"))
             .groupBy("day").agg(F.count(F.lit(1)).alias("n_updates"),
                                 F.count_if(F.col("lag") > late_after_seconds).alias("n_late"),
                                 F.max("lag").cast("bigint").alias("max_lag_seconds")))

@@ -211,9 +211,10 @@ def stale_jobs(spark: SparkSession, base_dir: str, as_of: _dt.datetime | None =
     """
     updates = read_table(spark, base_dir, "status_updates")
     if as_of is None:
-        as_of = updates.agg(F.max("updated_at")).first()[0]
-    as_of_col = F.lit(as_of).cast("timestamp")
-    cutoff = F.lit(as_of - max_age).cast("timestamp")
+        as_of_col = updates.agg(F.max("updated_at")).scalar()
+    else:
+        as_of_col = F.lit(as_of).cast("timestamp")
+    cutoff = as_of_col - F.lit(max_age)
     state = T.current_jobs(_scan(spark, base_dir), updates)
     return (state.filter(F.col("status").isin("Q", "R", "submitted")
                          & (F.col("last_checked") < cutoff))
@@ -319,8 +320,8 @@ def latest_receipt_rows(parsed: DataFrame) -> DataFrame:
 def latest_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current receipt of each receipt file."""
     parsed = R.parse_receipts(read_table(spark, base_dir, "receipt_files"))
-    return latest_receipt_rows(parsed).select(
-        "file_path", "receipt_id", "job_id", "submission_time", "recipe_name", "recipe_type")
+    columns = ["file_path", "receipt_id", "job_id", "submission_time", "recipe_name", "recipe_type"]
+    return latest_receipt_rows(parsed.select("modified_at", *columns)).select(*columns)
 
 
 CURRENT_RECEIPT_COLUMNS = ["file_path", "receipt_id", "job_id", "submission_time",
@@ -387,15 +388,13 @@ LEDGER_SCHEMA = StructType([
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The whole day-partitioned ledger with its declared schema (empty if absent)."""
-    if not store.committed_versions(spark, path) and not _has_data(spark, path):
+    # Day folders count whether or not the commit marker was written: an append that
+    # stopped after moving its files into place must not be repeated.
+    if not store.exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).option("basePath", path).parquet(path)
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    return store.exists(spark, f"{path}/_SUCCESS")
-
-
 def append_ledger(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
     """Append job records not yet in the ledger, partitioned by UTC day; return the ledger.
 
@@ -405,7 +404,7 @@ def append_ledger(spark: SparkSession, records: DataFrame, path: str) -> DataFra
     touches are read: a filter on the partition column, so the scan skips
     every other day folder instead of reading every id ever appended.
     """
-    staged = records.withColumn("day", F.date_format("submitted_at", "yyyy-MM-dd"))
+    staged = records.withColumn("day", F.expr(V.utc_day("submitted_at")).cast("string"))
     # One small row per UTC day the batch spans, not per record.
     days = sorted(r["day"] for r in staged.select("day").distinct().collect()
                   if r["day"] is not None)
@@ -454,3 +453,22 @@ def resource_sizing_model(spark: SparkSession, base_dir: str) -> DataFrame:
     usage = Z.job_usage(_state(spark, base_dir))
     requests = L.resolve_resources(L.with_config(read_table(spark, base_dir, "run_requests")))
     return Z.recommend(usage, requests)
+
+
+def recipe_outcome_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per recipe and week of submission, how many jobs completed and how many failed.
+
+    Jobs are matched by scheduler id and counted once each, however often their
+    submission or their tracking issue is repeated.
+    """
+    known = F.col("job_id").isNotNull() & ~F.col("job_id").isin("", "unknown")
+    outcomes = (T.classify_status(_state(spark, base_dir)).where(known)
+                .where(F.col("category").isin("completed", "failed"))
+                .select("job_id", "category").distinct())
+    records = T.job_records(read_table(spark, base_dir, "job_submissions")).select(
+        "job_id", "recipe_name", "recipe_type",
+        F.trunc(F.expr(V.utc_day("submitted_at")), "week").alias("week"))
+    count = {name: F.count_distinct(F.when(F.col("category") == name, F.col("job_id"))).alias(name)
+             for name in ("completed", "failed")}
+    return records.join(outcomes, "job_id").groupBy("recipe_name", "recipe_type", "week").agg(
+        count["completed"], count["failed"])

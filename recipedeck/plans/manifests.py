@@ -229,3 +229,37 @@ def matrix_resource_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = MatrixInputs(spark, base_dir).matrix()
     checked = L.validate_resources(L.resolve_resources(L.with_json_config(rows)))
     return checked.filter(F.size("violations") > 0).select("request_id", "pos", "violations")
+
+
+MANIFEST_CHANGE_LOG_SQL = """
+SELECT coalesce(a.file_path, b.file_path) AS file_path,
+       CASE WHEN b.file_path IS NULL THEN 'added' WHEN a.file_path IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
+       b.modified_at AS modified_before, a.modified_at AS modified_after
+FROM manifest_files a FULL JOIN manifest_files_before b ON a.file_path = b.file_path
+WHERE a.file_path IS NULL OR b.file_path IS NULL OR a.content IS DISTINCT FROM b.content
+"""
+
+
+def manifest_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Files added, removed or changed between two snapshots of manifest files.
+
+    Only the content decides whether a file changed. Contents are compared by
+    digest, so the join moves no manifest text.
+    """
+    sides = [files.select("file_path", "modified_at", F.sha2("content", 256).alias("digest"),
+                          F.lit(True).alias("here")).alias(name)
+             for name, files in (("before", before), ("after", after))]
+    change = (F.when(F.col("before.here").isNull(), "added").when(F.col("after.here").isNull(), "removed")
+              .when(~F.col("before.digest").eqNullSafe(F.col("after.digest")), "changed"))
+    return (sides[0].join(sides[1], F.col("before.file_path") == F.col("after.file_path"), "full")
+            .select(F.coalesce("after.file_path", "before.file_path").alias("file_path"),
+                    change.alias("change"), F.col("before.modified_at").alias("modified_before"),
+                    F.col("after.modified_at").alias("modified_after"))
+            .where("change is not null"))
+
+
+def manifest_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What changed in the manifest files since the earlier snapshot."""
+    return manifest_changes(read_table(spark, base_dir, "manifest_files_before"),
+                            read_table(spark, base_dir, "manifest_files"))

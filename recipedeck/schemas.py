@@ -57,6 +57,7 @@ STATUS_UPDATES = _struct(
 
 TABLES = {
     "manifest_files": MANIFEST_FILES,
+    "manifest_files_before": MANIFEST_FILES,
     "matrix_requests": MATRIX_REQUESTS,
     "run_requests": RUN_REQUESTS,
     "submission_logs": SUBMISSION_LOGS,
