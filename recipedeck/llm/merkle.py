@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 #: Up to four words with the spaces after them, ending early at the end of a sentence.
 _PHRASE = re.compile(r"(?:[^ ]*[^ .!?] +){0,3}[^ ]* *")
@@ -76,12 +77,12 @@ def differing_sections(one: str, other: str) -> list[int]:
             if section not in others]
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _fingerprints(texts: pa.Array) -> pa.Array:
     return pa.array([text_fingerprint(text.as_py()) for text in texts], pa.string())
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def _likenesses(ones: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array([fingerprint_likeness(one.as_py(), other.as_py()) if one.is_valid and
                      other.is_valid else None for one, other in zip(ones, others)], pa.float64())

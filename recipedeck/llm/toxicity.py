@@ -18,6 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from recipedeck.llm.tables import id_fold, read_corpus, saved
 
@@ -79,7 +80,7 @@ def features(text: Column, lexicon: frozenset[str]) -> Column:
     return array_to_vector(extract(text))
 
 
-@F.arrow_udf("array<string>")
+@F.arrow_udf(ArrayType(StringType()))
 def _stems(texts: pa.Array) -> pa.Array:
     return pa.array([sorted(text_stems(text.as_py())) for text in texts], pa.list_(pa.string()))
 
