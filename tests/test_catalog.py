@@ -203,8 +203,8 @@ def test_matrix_rows_do_not_depend_on_salting(spark, folder):
 
     m = J.MatrixInputs(spark, folder)
     runs = [sorted(tuple(r) for r in M.matrix_rows(
-        m.outcomes(), m.enabled_rows, m.selected(), rows_per_salt=k).collect())
-        for k in (1, 3, M.ROWS_PER_SALT)]
+        m.outcomes(), m.enabled_rows, m.selected(), rows_per_part=k).collect())
+        for k in (1, 3, M.ROWS_PER_PART)]
     assert runs[0] == runs[1] == runs[2]
     assert len(runs[0]) == len(set(runs[0]))
 

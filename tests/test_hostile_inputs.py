@@ -7,6 +7,7 @@ from recipedeck.functions import values as V
 from recipedeck.functions.config_text import normalize_config
 from recipedeck.operators import tracking as T
 from recipedeck.plans import jobs as J
+from recipedeck.plans.incremental import matrix_incremental_refresh
 from recipedeck.plans.manifests import manifest_changes
 from recipedeck.session import prepare
 from recipedeck.sources.manifests import describe_manifest, parse_manifests
@@ -101,3 +102,9 @@ def test_swapped_snapshots_swap_added_and_removed(spark, small):
     swap = {"added": "removed", "removed": "added", "changed": "changed"}
     assert there and back == {path: swap[change] for path, change in there.items()}
     assert manifest_changes(after, after).count() == 0
+
+
+def test_another_number_of_buckets_rebuilds_the_whole_matrix(spark, small, tmp_path):
+    rows = [sorted(map(str, matrix_incremental_refresh(spark, small, str(tmp_path / "m"), buckets).collect()))
+            for buckets in (4, 8, 8, 3)]
+    assert rows[0] and all(other == rows[0] for other in rows[1:])
