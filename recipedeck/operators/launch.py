@@ -203,6 +203,12 @@ def resolve_paths(rooted: DataFrame, checkout_files: DataFrame) -> DataFrame:
                     (F.col("best.idx") + 1).cast("int").alias("priority")))
 
 
+def recipe_stem(path_col: str) -> F.Column:
+    """A recipe's bare name: no folders, surrounding spaces, upper case or recipe file ending."""
+    name = F.lower(F.trim(F.substring_index(F.col(path_col), "/", -1)))
+    return F.regexp_replace(name, r"\.(yml|yaml|py|ipynb)\z", "")
+
+
 def classify_runner(resolved: DataFrame) -> DataFrame:
     """Add ``runner``: esmvaltool, or for cosima python, notebook or unsupported."""
     path = F.col("recipe_path")

@@ -307,6 +307,29 @@ def status_durations(history: DataFrame) -> DataFrame:
         F.min(F.when(F.col("to_status") == "R", F.col("changed_at"))).alias("first_run_at"))
 
 
+def status_summary_by_day(jobs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Job counts by dashboard category at the end of each UTC day.
+
+    A job counts from the day of its first update that sets a status. Each job
+    adds what it changed on a day: one to its new category, minus one to its old
+    one. The running totals then go over one row per day, not over the jobs.
+    """
+    daily = (status_events(jobs, updates)
+             .groupBy("handle", F.expr(V.utc_day("updated_at")).alias("day"))
+             .agg(F.max_by("status", F.struct("updated_at", "update_id")).alias("status"))
+             .withColumn("category", category_of("status"))
+             .withColumn("before", F.lag("category").over(Window.partitionBy("handle").orderBy("day"))))
+    change = {"total": F.col("before").isNull().cast("int")} | {
+        c: (F.col("category") == c).cast("int") - F.coalesce((F.col("before") == c).cast("int"), F.lit(0))
+        for c in CATEGORIES}
+    changes = daily.groupBy("day").agg(*[F.sum(column).alias(name) for name, column in change.items()])
+    days = changes.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.join(changes, "day", "left").select(
+        "day", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in change])
+
+
 def late_updates_by_day(updates: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC day of ``updated_at``: distinct updates, late ones and the largest lag."""
     lag = F.floor((F.unix_micros("received_at") - F.unix_micros("updated_at")) / 1_000_000)

@@ -472,3 +472,52 @@ def recipe_outcome_trend(spark: SparkSession, base_dir: str) -> DataFrame:
              for name in ("completed", "failed")}
     return records.join(outcomes, "job_id").groupBy("recipe_name", "recipe_type", "week").agg(
         count["completed"], count["failed"])
+
+
+def run_request_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Follow every submitted run request through its scheduler jobs to their outcome.
+
+    Per request that asked for submission: its distinct scheduler job ids, and
+    how many of them have a tracked job, a completed one and a failed one. A
+    request with fewer tracked jobs than job ids has lost track of some.
+    """
+    wanted = read_table(spark, base_dir, "run_requests").where("submit_job = 'true'").select("request_id")
+    submitted = (submission_job_ids(spark, base_dir).where("job_id is not null")
+                 .select(F.col("run_request_id").alias("request_id"), "job_id").distinct())
+    tracked = (T.classify_status(_state(spark, base_dir))
+               .groupBy(R.extract_job_id("job_id").alias("job_id"))
+               .agg(F.bool_or(F.col("category") == "completed").alias("completed"),
+                    F.bool_or(F.col("category") == "failed").alias("failed"),
+                    F.lit(True).alias("tracked")))
+    per_request = submitted.join(tracked, "job_id", "left").groupBy("request_id").agg(
+        F.count("job_id").alias("n_job_ids"),
+        *[F.count_if(name).alias(f"n_{name}") for name in ("tracked", "completed", "failed")])
+    return wanted.join(per_request, "request_id", "left").na.fill(0).select(
+        "request_id", "n_job_ids", "n_tracked", "n_completed", "n_failed")
+
+
+def status_summary_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's status counts as they stood at the end of every UTC day."""
+    return T.status_summary_by_day(_scan(spark, base_dir), read_table(spark, base_dir, "status_updates"))
+
+
+def project_core_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Core seconds that each project's jobs used, by how the jobs ended.
+
+    Counts jobs that report both their walltime (``H:MM:SS``) and a whole number
+    of processors. The project is the one named when the job was submitted.
+    """
+    jobs = T.classify_status(_state(spark, base_dir)).select(
+        "category", F.expr(V.as_map(V.get("record", "metadata"))).alias("metadata"),
+        F.expr(V.as_map(V.get("current", "resources_used"))).alias("used"))
+
+    def value(source: str, key: str, kind: str) -> str:
+        found = V.get(source, key)
+        return f"CASE WHEN schema_of_variant({found}) = '{kind}' THEN {V.text_of(found)} END"
+
+    used = jobs.select("category", F.expr(value("metadata", "project", "STRING")).alias("project"),
+                       Z.hms_seconds(F.expr(value("used", "walltime", "STRING"))).alias("seconds"),
+                       F.expr(value("used", "ncpus", "BIGINT")).cast("bigint").alias("ncpus"))
+    return used.where("seconds is not null and ncpus >= 0").groupBy("project", "category").agg(
+        F.count(F.lit(1)).alias("n_jobs"),
+        F.sum(F.col("seconds").cast("bigint") * F.col("ncpus")).alias("core_seconds"))

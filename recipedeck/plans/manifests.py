@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from recipedeck.operators import catalog as C
 from recipedeck.operators import matrix as M
+from recipedeck.sources.manifest_folder import read_manifest_folder
 from recipedeck.sources.manifests import parse_manifests
 from recipedeck.session import table_dir
 from recipedeck.sources import store
 from recipedeck.sources.store import folder_key
-from recipedeck.sources.tables import read_table
+from recipedeck.sources.tables import read_table, spread
 
 
 def _root(spark: SparkSession, job: str, base_dir: str, out_dir: str | None) -> str:
@@ -32,6 +33,27 @@ def manifest_parse(spark: SparkSession, base_dir: str) -> DataFrame:
         "file_path", "ok", "n_recipes", "has_defaults")
 
 
+MANIFEST_TABLE_SCHEMA = StructType([
+    StructField("file_path", StringType()), StructField("content", StringType()),
+    StructField("size_bytes", LongType()), StructField("ok", BooleanType()),
+    StructField("n_recipes", IntegerType())])
+
+
+def manifest_folder_load(spark: SparkSession, folder: str, known_as: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Load a folder tree of YAML manifest files and say which of them can be used.
+
+    Publishes the next version of ``{out}/manifests``, which replaces the one
+    before it, and returns it as written. See ``read_manifest_folder`` for the
+    files read and for ``known_as``.
+    """
+    root = _root(spark, "manifest_folder_load", folder, out_dir)
+    files = parse_manifests(spread(read_manifest_folder(spark, folder, known_as)),
+                            keep=("content", "size_bytes"))
+    written = store.publish(files.select(*MANIFEST_TABLE_SCHEMA.fieldNames()), f"{root}/manifests")
+    return spark.read.schema(MANIFEST_TABLE_SCHEMA).parquet(written)
+
+
 PARSE_ERRORS_SCHEMA = StructType([StructField("file_path", StringType()),
                                   StructField("error_kind", StringType()),
                                   StructField("message", StringType())])

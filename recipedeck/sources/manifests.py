@@ -158,27 +158,33 @@ def _describe_document(doc):
             _dump(defaults) if defaults is not None else None, entries, bad, dated)
 
 
-def _parse_batches(batches):
-    for batch in batches:
-        paths = batch.column("file_path").to_pylist()
-        times = batch.column("modified_at")
-        texts = batch.column("content").to_pylist()
-        rows = [describe_manifest(t) for t in texts]
-        columns = [pa.array(paths, pa.string()), times.cast(pa.timestamp("us", tz="UTC"))]
-        for i, field in enumerate(list(_ARROW_SCHEMA)[2:]):
-            columns.append(pa.array([r[i] for r in rows], field.type))
-        yield pa.RecordBatch.from_arrays(columns, schema=_ARROW_SCHEMA)
-
-
-def parse_manifests(manifest_files: DataFrame) -> DataFrame:
+def _batch_parser(keep: tuple[str, ...]):
+    def parse(batches):
+        for batch in batches:
+            paths = batch.column("file_path").to_pylist()
+            times = batch.column("modified_at")
+            texts = batch.column("content").to_pylist()
+            rows = [describe_manifest(t) for t in texts]
+            columns = [pa.array(paths, pa.string()), times.cast(pa.timestamp("us", tz="UTC"))]
+            for i, field in enumerate(list(_ARROW_SCHEMA)[2:]):
+                columns.append(pa.array([r[i] for r in rows], field.type))
+            columns += [batch.column(name) for name in keep]
+            yield pa.RecordBatch.from_arrays(columns, names=[*_ARROW_SCHEMA.names, *keep])
+    return parse
+
+
+def parse_manifests(manifest_files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per manifest file with its parse outcome and typed content.
 
     Columns: ``file_path, modified_at, ok, parse_status, error_kind, message,
     has_defaults, n_recipes, defaults`` (``map<string,variant>``, ``{}`` when
-    absent) and ``recipes`` (``array<map<string,variant>>``).
+    absent), ``recipes`` (``array<map<string,variant>>``) and the columns of
+    the input named in ``keep``.
     """
-    parsed = (manifest_files.select("file_path", "modified_at", "content")
-              .mapInArrow(_parse_batches, PARSED_SCHEMA))
+    source = manifest_files.select("file_path", "modified_at", "content",
+                                   *[c for c in keep if c != "content"])
+    schema = StructType(PARSED_SCHEMA.fields + [source.schema[c] for c in keep])
+    parsed = source.mapInArrow(_batch_parser(keep), schema)
     recipes = F.expr(
         "transform(recipes_json, r -> try_variant_get(parse_json(r), '$', 'map<string,variant>'))")
     defaults = F.expr(
@@ -190,7 +196,7 @@ def parse_manifests(manifest_files: DataFrame) -> DataFrame:
         "file_path", "modified_at", "parse_status", "message", "defaults_state", "recipes_state",
         "date_in_config", ok.alias("ok"), defaults.alias("defaults"),
         F.coalesce(recipes, F.expr("cast(array() as array<map<string,variant>>)")).alias("recipes"),
-        F.col("bad_entries"))
+        F.col("bad_entries"), *keep)
     return out.select(
         "file_path", "modified_at", "ok", "parse_status", "defaults", "recipes",
         F.expr("""CASE
@@ -215,4 +221,5 @@ def parse_manifests(manifest_files: DataFrame) -> DataFrame:
           END""").alias("message"),
         F.expr("ok AND defaults_state = 'ok'").alias("has_defaults"),
         F.expr("CASE WHEN ok THEN size(recipes) END").cast("int").alias("n_recipes"),
+        *keep,
     )

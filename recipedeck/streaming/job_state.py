@@ -35,6 +35,9 @@ STATE_SCHEMA = StructType([
 
 DEFAULT_REFRESH = "15 minutes"
 
+STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _batch_state(batch: DataFrame) -> DataFrame:
     # As in the batch fold, updates whose patch is not a JSON object are
@@ -117,10 +120,20 @@ def _fold_batch(spark: SparkSession, root: str, jobs: DataFrame, summary: bool):
     return fold
 
 
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state on the executors' disks instead of in their memory.
+
+    A provider that the session names already is left as it is.
+    """
+    if spark.conf.get(STATE_PROVIDER_SETTING).endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_SETTING, DISK_STATE_PROVIDER)
+
+
 def start(spark: SparkSession, updates: DataFrame, jobs: DataFrame, root: str,
           summary: bool = False, available_now: bool = True,
           refresh: str = DEFAULT_REFRESH):
     """Start the fold over a streaming ``updates`` DataFrame; returns the query."""
+    use_disk_state(spark)
     deduped = updates.dropDuplicates(["update_id"])
     writer = (deduped.writeStream.foreachBatch(_fold_batch(spark, root, jobs, summary))
               .option("checkpointLocation", f"{root}/checkpoint")
@@ -130,6 +143,19 @@ def start(spark: SparkSession, updates: DataFrame, jobs: DataFrame, root: str,
     return writer.start()
 
 
+def start_summary_refresh(spark: SparkSession, base_dir: str, out_dir: str,
+                          refresh: str = DEFAULT_REFRESH):
+    """Keep the status summary under ``out_dir`` current on a timer; returns the running query."""
+    jobs = K.scan_tracked_jobs(read_table(spark, base_dir, "tracker_issues"))
+    return start(spark, read_stream_table(spark, base_dir, "status_updates"), jobs, out_dir.rstrip("/"),
+                 summary=True, available_now=False, refresh=refresh)
+
+
+def latest_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest summary that a refresh has written."""
+    return store.read_latest(spark, f"{out_dir.rstrip('/')}/summary", SUMMARY_SCHEMA)
+
+
 def _run(spark: SparkSession, base_dir: str, out_dir: str | None, summary: bool,
          max_files: int | None = None) -> tuple[str, DataFrame]:
     name = "status_summary_stream" if summary else "job_state_stream"
@@ -166,4 +192,4 @@ def status_summary_stream(spark: SparkSession, base_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Process every status update available now; return the latest summary snapshot."""
     root, _ = _run(spark, base_dir, out_dir, summary=True)
-    return store.read_latest(spark, f"{root}/summary", SUMMARY_SCHEMA)
+    return latest_summary(spark, root)
