@@ -78,10 +78,20 @@ def validate_names(requests: DataFrame) -> DataFrame:
       END"""))
 
 
+def _value_texts(json_text: F.Column) -> F.Column:
+    return F.map_entries(F.from_json(json_text, "map<string,string>"))
+
+
 def with_config(requests: DataFrame, text_col: str = "recipe_config") -> DataFrame:
-    """Add ``config_form``, ``config_json`` and ``config`` (``map<string,variant>``)."""
+    """Add ``config_form``, ``config_json``, ``config`` (``map<string,variant>``) and ``config_texts``.
+
+    ``config_texts`` lists each key with its value's text as it was written, so
+    ``2.0`` stays ``2.0``. A repeated key counts with its last value.
+    """
+    written = F.when(F.col("config_form") == "json", F.col(text_col)).otherwise(F.col("config_json"))
     return (requests.withColumn("_cfg", normalize_config(text_col))
             .select("*", "_cfg.config_form", "_cfg.config_json").drop("_cfg")
+            .withColumn("config_texts", _value_texts(written))
             .withColumn("config", F.expr(
                 f"coalesce({V.as_map('try_parse_json(config_json)')}, {V.EMPTY_ATTRS})")))
 
@@ -95,7 +105,8 @@ def with_json_config(rows: DataFrame, text_col: str = "recipe_config") -> DataFr
     would be after ``with_config``.
     """
     return rows.withColumn("config", F.expr(
-        f"coalesce({V.as_map(f'try_parse_json({text_col})')}, {V.EMPTY_ATTRS})"))
+        f"coalesce({V.as_map(f'try_parse_json({text_col})')}, {V.EMPTY_ATTRS})")) \
+        .withColumn("config_texts", _value_texts(F.col(text_col)))
 
 
 def resolve_resources(requests: DataFrame) -> DataFrame:
@@ -104,13 +115,15 @@ def resolve_resources(requests: DataFrame) -> DataFrame:
     A key absent from ``config`` takes the type's default; a key present with
     null stays null; values that are not text become their JSON text.
     """
+    def text_of(key: str) -> str:
+        return f"try_element_at(filter(config_texts, e_ -> e_.key = '{key}'), -1).value"
+
     cols = []
     for key, (cosima, other) in RESOURCE_DEFAULTS.items():
         cols.append(F.expr(
-            f"CASE WHEN {V.has('config', key)} THEN {V.text_of(V.get('config', key))}"
+            f"CASE WHEN {V.has('config', key)} THEN {text_of(key)}"
             f" WHEN {IS_COSIMA} THEN '{cosima}' ELSE '{other}' END").alias(key))
-    cols.append(F.expr(V.text_of(V.get("config", "max_parallel_tasks")))
-                .alias("max_parallel_tasks"))
+    cols.append(F.expr(text_of("max_parallel_tasks")).alias("max_parallel_tasks"))
     cols.append(F.expr(
         f"{V.has('config', 'max_parallel_tasks')} AND"
         f" {V.truthy(V.get('config', 'max_parallel_tasks'))}").alias("parallel_requested"))
@@ -130,8 +143,13 @@ def validate_resources(resolved: DataFrame) -> DataFrame:
     return resolved.withColumn("violations", F.array_compact(checks))
 
 
-def launch_fields(resolved: DataFrame, log_base: str = LOG_BASE) -> DataFrame:
-    """Add job_name, log_out, log_err, module_path, environment, parallel_flag, script_name."""
+def launch_fields(resolved: DataFrame, log_base: str = LOG_BASE, module_path: str = MODULE_PATH,
+                  cosima_module_path: str = COSIMA_MODULE_PATH,
+                  cosima_environment: str = COSIMA_ENVIRONMENT) -> DataFrame:
+    """Add job_name, log_out, log_err, module_path, environment, parallel_flag, script_name.
+
+    The folders and the environment are those of the site that runs the jobs.
+    """
     n, v = F.col("recipe_name"), F.col("esmvaltool_version")
     cos = F.expr(IS_COSIMA)
     stem = F.when(cos, F.concat(F.lit(f"{log_base}/COSIMA/logs/"), n)).otherwise(
@@ -142,8 +160,8 @@ def launch_fields(resolved: DataFrame, log_base: str = LOG_BASE) -> DataFrame:
         .alias("job_name"),
         F.concat(stem, F.lit(".out")).alias("log_out"),
         F.concat(stem, F.lit(".err")).alias("log_err"),
-        F.when(cos, F.lit(COSIMA_MODULE_PATH)).otherwise(F.lit(MODULE_PATH)).alias("module_path"),
-        F.when(cos, F.lit(COSIMA_ENVIRONMENT)).otherwise(F.col("conda_module"))
+        F.when(cos, F.lit(cosima_module_path)).otherwise(F.lit(module_path)).alias("module_path"),
+        F.when(cos, F.lit(cosima_environment)).otherwise(F.col("conda_module"))
         .alias("environment"),
         F.when(~cos & F.col("parallel_requested"),
                F.concat(F.lit("--max_parallel_tasks="), F.col("max_parallel_tasks")))

@@ -123,17 +123,17 @@ def fold_patches(patches: DataFrame) -> DataFrame:
         F.count("marked").alias("n_updates"), F.max("at").alias("last_update"))
 
 
-def apply_updates(jobs: DataFrame, folded: DataFrame) -> DataFrame:
+def apply_updates(jobs: DataFrame, folded: DataFrame, key: str = "handle") -> DataFrame:
     """Current state of every tracked job; updates never create jobs.
 
     ``jobs`` has ``handle`` and ``record``; ``folded`` is ``fold_patches``
-    output keyed by the handle updates name (compared exactly).  Adds
+    output. Updates name their job by its ``key`` column (compared exactly):
+    the issue's handle or, with ``tracking_id``, the id given at submission.  Adds
     ``current`` (the patched record), ``n_updates`` and the typed state columns.
     """
     replaced = [c for c in ("status", "gadi_path", "output_files", "last_checked", "record_json",
                             "current", "n_updates") if c in jobs.columns]
-    joined = jobs.drop(*replaced).join(folded.withColumnRenamed("tracking_id", "handle"),
-                                       "handle", "left")
+    joined = jobs.drop(*replaced).join(folded.withColumnRenamed("tracking_id", key), key, "left")
     # In the order of their names, so a record's text does not depend on how rows arrived.
     names = "array_sort(map_keys(fields))"
     ordered = f"map_from_arrays({names}, transform({names}, n_ -> fields[n_]))"
@@ -157,9 +157,9 @@ def apply_updates(jobs: DataFrame, folded: DataFrame) -> DataFrame:
     ).drop("fields", "last_update")
 
 
-def current_jobs(jobs: DataFrame, updates: DataFrame) -> DataFrame:
+def current_jobs(jobs: DataFrame, updates: DataFrame, key: str = "handle") -> DataFrame:
     """``apply_updates`` over raw status updates, repeated deliveries included."""
-    return apply_updates(jobs, fold_patches(with_patch(updates)))
+    return apply_updates(jobs, fold_patches(with_patch(updates)), key)
 
 
 def category_of(status_col: str) -> F.Column:

@@ -158,8 +158,9 @@ class MatrixInputs:
             if df is not None:
                 df.unpersist()
 
-    def item_lists(self) -> DataFrame:
-        return M.matrix_item_lists(self.outcomes(), self.enabled_rows, self.selected())
+    def parts(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """What the per-request results are made of: outcomes, enabled rows, selected entries."""
+        return self.outcomes(), self.enabled_rows, self.selected()
 
 
 def recipe_selection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,7 +182,7 @@ def manifest_recipe_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def manifest_recipe_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered enabled recipe names per request (the generator's list output)."""
-    return M.recipe_lists(MatrixInputs(spark, base_dir).item_lists())
+    return M.recipe_lists(*MatrixInputs(spark, base_dir).parts())
 
 
 def selection_request_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,7 +230,7 @@ def matrix_documents(spark: SparkSession, base_dir: str, out_dir: str | None = N
     directory per request.
     """
     root = _root(spark, "matrix_documents", base_dir, out_dir)
-    docs = (M.matrix_documents(MatrixInputs(spark, base_dir).item_lists())
+    docs = (M.matrix_documents(*MatrixInputs(spark, base_dir).parts())
             .select("request_id", "document").persist(StorageLevel.MEMORY_AND_DISK))
     current = store.latest(spark, root)
     # Requests of one popular manifest arrive together, so the writer would

@@ -92,7 +92,7 @@ def test_empty_recipes_give_zero_and_empty_document(spark):
     m = _manifests(spark, {"m.yml": "recipes: []\n"})
     inputs = MatrixInputs(spark, "", manifests=m, requests=_requests(spark, [("m.yml", None)]))
     assert inputs.outcomes().collect()[0]["n_recipes"] == 0
-    doc = M.matrix_documents(inputs.item_lists()).collect()[0]["document"]
+    doc = M.matrix_documents(*inputs.parts()).collect()[0]["document"]
     assert json.loads(doc) == {"include": []}
 
 

@@ -3,10 +3,14 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from recipedeck.functions import values as V
 from recipedeck.functions.config_text import normalize_config
+from recipedeck.operators import launch as L
 from recipedeck.operators import tracking as T
 from recipedeck.plans import jobs as J
+from recipedeck.plans import incremental as I
 from recipedeck.plans.incremental import matrix_incremental_refresh
 from recipedeck.plans.manifests import manifest_changes
 from recipedeck.session import prepare
@@ -108,3 +112,40 @@ def test_another_number_of_buckets_rebuilds_the_whole_matrix(spark, small, tmp_p
     rows = [sorted(map(str, matrix_incremental_refresh(spark, small, str(tmp_path / "m"), buckets).collect()))
             for buckets in (4, 8, 8, 3)]
     assert rows[0] and all(other == rows[0] for other in rows[1:])
+
+
+def test_a_changed_manifest_recomputes_only_its_own_requests(spark, small, tmp_path):
+    files, requests = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("manifest_files", "matrix_requests"))
+    root = str(tmp_path / "m")
+    before = I.refresh_matrix(spark, files, requests, root, 4).collect()
+    counts = {r["manifest_path"]: r["count"] for r in requests.groupBy("manifest_path").count().collect()}
+    popular = max({r[0] for r in files.select("file_path").collect()} & set(counts), key=counts.get)
+    hit = F.col("file_path") == popular
+    edited = files.withColumn("modified_at", F.when(hit, F.lit(NOON + dt.timedelta(days=999))).otherwise(F.col("modified_at"))) \
+        .withColumn("content", F.when(hit, F.lit("recipes: [{name: only}]")).otherwise(F.col("content")))
+    state = spark.read.schema(I.STATE_SCHEMA).parquet(I.store.latest(spark, f"{root}/state")[1])
+    changed = I.changed_requests(I.request_fingerprints(requests, edited, 4), state)
+    assert changed.count() == counts[popular]
+    after = I.refresh_matrix(spark, edited, requests, root, 4).collect()
+    full = I.refresh_matrix(spark, edited, requests, str(tmp_path / "full"), 4).collect()
+    assert sorted(map(str, after)) == sorted(map(str, full)) != sorted(map(str, before))
+
+
+def test_resource_values_keep_their_text(spark):
+    configs = ['{"memory": 2.0, "queue": null, "group": 1.50, "group": 1.5e3}', "{'memory': 2.0}",
+               "{memory: 2.0}", '{"memory": {"a": [1, 2.0]}}']
+    rows = prepare(spark).createDataFrame([(i, c, "esmvaltool") for i, c in enumerate(configs)],
+                                          "i int, recipe_config string, recipe_type string")
+    found = L.resolve_resources(L.with_config(rows)).orderBy("i").collect()
+    assert [r["memory"] for r in found] == ["2.0", "2.0", "2.0", '{"a":[1,2.0]}']
+    assert found[0]["queue"] is None and float(found[0]["group"]) == 1500 and found[1]["queue"] == "normal"
+
+
+def test_updates_can_name_jobs_by_their_tracking_id(spark):
+    jobs = prepare(spark).createDataFrame([("issue-1", "job-7-x"), ("issue-2", "job-8-y")],
+                                          "handle string, tracking_id string") \
+        .withColumn("record", F.expr(V.json_object_expr("""'{"status":"Q"}'""")))
+    updates = spark.createDataFrame([("job-8-y", NOON, 1, '{"status":"R"}'), ("issue-1", NOON, 2, '{"status":"E"}')],
+                                    "tracking_id string, updated_at timestamp, update_id long, patch string")
+    state = T.current_jobs(jobs, updates, key="tracking_id").collect()
+    assert {r["handle"]: r["status"] for r in state} == {"issue-1": "Q", "issue-2": "R"}
