@@ -49,10 +49,12 @@ def _token_starts(tokenizer: Tokenizer, text: str, start: int, end: int) -> list
 def _splice(text: str, left: list[int], right: list[int], start: int, end: int) -> int | None:
     """The last place in the overlap where both chunks begin a token after white space.
 
-    White space always ends a token, so from there on both encodings agree.
+    White space always ends a token, so from there on both encodings agree. The
+    separators U+001C to U+001F are white space to Python, but not to tokenizers.
     """
     shared = {place for place in left if start < place < end} & set(right)
-    return max((p for p in shared if text[p - 1].isspace() and not text[p].isspace()), default=None)
+    return max((p for p in shared if text[p - 1].isspace() and not "\x1c" <= text[p - 1] <= "\x1f"
+                and not text[p].isspace()), default=None)
 
 
 def count_in_chunks(tokenizer: Tokenizer, text: str, chunk: int = CHUNK_CHARS,
