@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recipedeck.llm.tables import read_corpus, saved
-from recipedeck.llm.token_count import tokenizer_text
+from recipedeck.llm.token_count import byte_characters, tokenizer_text
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 2
@@ -33,17 +33,10 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 
 
 def byte_level_encoding(definition: str) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer's JSON as a faster encoder that gives the same ids.
-
-    The vocabulary writes each byte as one printable character: itself, or for
-    the others, in order, the characters from U+0100 on.
-    """
+    """A byte-level BPE tokenizer's JSON as a faster encoder that gives the same ids."""
     parsed = json.loads(definition)
     special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [byte for byte in range(256) if byte not in printable]
-    byte_of = {chr(byte): byte for byte in printable}
-    byte_of |= {chr(0x100 + place): byte for place, byte in enumerate(others)}
+    byte_of = byte_characters()
     ranks = {bytes(byte_of[char] for char in token): rank
              for token, rank in parsed["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,

@@ -10,9 +10,13 @@ encoded again.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,6 +27,11 @@ CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 TOKEN_LIMIT = 2048
 _MAX_CACHED_WORDS = 400_000
+_TEXTS_AT_ONCE = 128
+_WORD_END = "\x01"
+_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+_LETTERS = re.compile(f"[{_LATIN}]+")
+_WORDS = re.compile(rf"[{_LATIN}]++(?![^\x00-\x7F])|[^ \n]+")
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -80,20 +89,62 @@ def count_in_chunks(tokenizer: Tokenizer, text: str, chunk: int = CHUNK_CHARS,
     return count + len(starts)
 
 
-class _WordTokens(dict):
-    """Word to its number of tokens, encoded once."""
+def byte_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
+    The vocabulary writes each byte as one printable character: itself, or for
+    the others, in order, the characters from U+0100 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return ({chr(byte): byte for byte in printable}
+            | {chr(0x100 + place): byte for place, byte in enumerate(others)})
+
+
+def word_encoding(definition: str) -> tiktoken.Encoding:
+    """A word-end BPE tokenizer's JSON as a faster encoder of lower-case words.
+
+    It takes words that each end in ``_WORD_END``; the vocabulary writes that
+    end as ``</w>``. Words of Latin letters get the same tokens from both.
+    """
+    byte_of, end = byte_characters(), _WORD_END.encode()
+    ranks = {bytes(byte_of[char] for char in token.removesuffix("</w>")) + end * token.endswith("</w>"): rank
+             for token, rank in json.loads(definition)["model"]["vocab"].items()}
+    return tiktoken.Encoding("words", pat_str=f"[^{_WORD_END}]+{_WORD_END}", mergeable_ranks=ranks,
+                             special_tokens={})
+
+
+class WordTokens:
+    """Counts tokens by words, encoding each new one once.
+
+    Words are cut after leading Latin letters that ASCII characters follow. The
+    tokenizers meant here never merge across that border.
+    """
 
-    def learn(self, words: list[str]) -> None:
-        """Encode those of ``words`` not known yet, forgetting the others if there are too many."""
-        if len(self) > _MAX_CACHED_WORDS:
-            self.clear()
-        new = list({word for word in words if word not in self})
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = len(encoded)
+    def __init__(self, definition: str):
+        self.tokenizer = load_tokenizer(definition)
+        self.encoding = word_encoding(definition)
+        self.is_end = np.zeros(self.encoding.n_vocab, bool)
+        for token in self.encoding.token_byte_values():
+            self.is_end[self.encoding.encode_single_token(token)] = token.endswith(_WORD_END.encode())
+        self.known: dict[str, int] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        letters = [word for word in words if _LETTERS.fullmatch(word)]
+        joined = "".join([word.lower() + _WORD_END for word in letters])
+        ends = np.flatnonzero(self.is_end[self.encoding.encode_to_numpy(joined)])
+        self.known.update(zip(letters, np.diff(ends, prepend=-1).tolist()))
+        others = list(words.difference(letters))
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update(zip(others, map(len, encoded)))
+
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text."""
+        if len(self.known) > _MAX_CACHED_WORDS:
+            self.known.clear()
+        split = [_WORDS.findall(text) for text in texts]
+        self._learn(set().union(*split).difference(self.known))
+        return [sum(map(self.known.__getitem__, words)) for words in split]
 
 
 def token_count(text: Column, definition: str, chunk: int = CHUNK_CHARS) -> Column:
@@ -101,21 +152,18 @@ def token_count(text: Column, definition: str, chunk: int = CHUNK_CHARS) -> Colu
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        if not known:
-            known.append(_WordTokens(load_tokenizer(definition)))
-        words, = known
+        if not ready:
+            ready.append(WordTokens(definition))
+        words, = ready
         counts = []
-        for item in texts:
-            value = item.as_py() or ""
-            if len(value) > chunk:
-                counts.append(count_in_chunks(words.tokenizer, value, chunk))
-                continue
-            split = value.split(" ")
-            words.learn(split)
-            counts.append(sum(map(words.__getitem__, split)))
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            values = [item or "" for item in texts.slice(start, _TEXTS_AT_ONCE).to_pylist()]
+            ordinary = iter(words.count([value for value in values if len(value) <= chunk]))
+            counts += [next(ordinary) if len(value) <= chunk else
+                       count_in_chunks(words.tokenizer, value, chunk) for value in values]
         return pa.array(counts, pa.int64())
 
-    known: list[_WordTokens] = []  # filled once per task
+    ready: list[WordTokens] = []  # filled once per task
     return count(text)
 
 
