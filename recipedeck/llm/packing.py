@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_right
+from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recipedeck.llm.tables import read_corpus, saved
-from recipedeck.llm.token_count import byte_characters, tokenizer_text
+from recipedeck.llm.token_count import byte_characters, load_tokenizer, tokenizer_text
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 2
@@ -43,6 +45,24 @@ def byte_level_encoding(definition: str) -> tiktoken.Encoding:
                              special_tokens=special)
 
 
+def text_encoder(definition: str) -> Callable[[str], np.ndarray]:
+    """A function giving the token ids of any text by a byte-level BPE tokenizer's JSON.
+
+    The faster encoder refuses texts with about a million white-space characters
+    in a row; the tokenizer itself, loaded when first needed, encodes those.
+    """
+    encoding, tokenizer = byte_level_encoding(definition), cache(load_tokenizer)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            encoded, = tokenizer(definition).encode_batch_fast([text], add_special_tokens=False)
+            return np.array(encoded.ids, np.uint32)
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS,
                  separator: int = SEPARATOR_ID) -> DataFrame:
     """Token ids of ``docs(doc_id, text)``, in pieces of at most ``capacity``.
@@ -56,15 +76,13 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKE
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def encode(batches):
-        encoding = byte_level_encoding(definition)
+        token_ids = text_encoder(definition)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 source, piece, start, length, ids = [], [], [], [], []
                 for row, text in enumerate(part["text"]):
-                    tokens = np.append(
-                        encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"),
-                        separator).astype("<u4")
+                    tokens = np.append(token_ids(text.as_py() or ""), separator).astype("<u4")
                     begin, end = 0, len(tokens) % capacity or capacity
                     while begin < len(tokens):
                         source.append(row)
