@@ -78,5 +78,5 @@ def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame
 
 
 def folder_key(path: str) -> str:
-    """A short stable name for an input folder, to keep each input's outputs apart."""
-    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    """A stable name for an input folder, to keep each input's outputs apart."""
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()

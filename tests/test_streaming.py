@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import shutil
 
@@ -51,6 +52,12 @@ def test_summary_stream_equals_batch(spark, small, tmp_path):
     assert streamed == batch == again
 
 
+def test_inputs_are_told_apart_by_the_whole_digest_of_their_path():
+    from recipedeck.sources.store import folder_key
+
+    assert folder_key("/data/a/") == folder_key("/data/a") == hashlib.sha1(b"/data/a").hexdigest()
+
+
 def test_replayed_batch_changes_nothing(spark, small, tmp_path):
     from recipedeck.sources import store
     from recipedeck.sources.tables import read_table
