@@ -13,6 +13,8 @@ MIX_SHARE = 1.5
 MAX_REPEATS = 2.0
 #: Up to so many sources, their rates are sent to every task.
 MAX_BROADCAST_SOURCES = 100_000
+#: Draws among which each source has its choice.
+SEEDS = 32
 _SEED = 20_240_501
 
 
@@ -29,6 +31,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     ``max_repeats`` times its own words; what exceeds that is shared again by
     weight. So every source gets its weight times one common level, or its limit
     if that is less: ordered by limit per weight, the first ones get their limits.
+    The sources are ordered in one task, which some millions of them fit in.
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     place = (F.row_number().over(by_name) - 1) % len(weights)
@@ -48,20 +51,44 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     return levelled.select("source", "source_size", target.alias("target"))
 
 
-def _with_copies(docs: DataFrame, row: Column, weights: tuple[float, ...], share: float,
-                 max_repeats: float) -> DataFrame:
-    """``row`` of every document with its size, its source's figures and its copies."""
-    sized = docs.select(row.alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+def _draw(seed: Column) -> Column:
+    """A number from 0 to 1 hashed from a document's id."""
+    return F.pmod(F.xxhash64(seed + F.lit(_SEED), "doc_id"), F.lit(1 << 40)) / float(1 << 40)
+
+
+def source_rates(sized: DataFrame, weights: tuple[float, ...], share: float, max_repeats: float) -> DataFrame:
+    """(source, source_size, target, rate, seed) of each source of ``sized(doc_id, source, size)``.
+
+    Of ``SEEDS`` draws, a source uses the one whose copies come nearest to its
+    target. Large sources are near with any; small ones could miss by a third.
+    """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     rates = saved(source_targets(sizes, weights, share, max_repeats).withColumn(
         "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)))
-    if rates.count() <= MAX_BROADCAST_SOURCES:
-        rates = F.broadcast(rates)  # spares the documents a shuffle by source
-    draw = F.pmod(F.xxhash64(F.lit(_SEED), "d.doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    extra = F.col("rate") - F.floor("rate")
+    totals = (sized.alias("d").join(_sent(rates), F.expr("d.source <=> r.source")).groupBy("r.source").agg(
+        *[F.sum(F.when(_draw(F.lit(seed)) < extra, F.col("size")).otherwise(0)).alias(f"drawn_{seed}")
+          for seed in range(SEEDS)]))
+    wanted = F.col("target") - F.floor("rate") * F.col("source_size")
+    best = F.array_min(F.array(*[F.struct(F.abs(wanted - F.col(f"drawn_{seed}")).alias("miss"), F.lit(seed).alias("seed"))
+                                 for seed in range(SEEDS)]))
+    return saved(rates.alias("r").join(totals.alias("t"), F.expr("r.source <=> t.source"))
+                 .select("r.*", best["seed"].alias("seed")))
+
+
+def _sent(rates: DataFrame) -> DataFrame:
+    """``rates`` as ``r``, sent to all tasks if few: that spares the documents a shuffle by source."""
+    return (F.broadcast(rates) if rates.count() <= MAX_BROADCAST_SOURCES else rates).alias("r")
+
+
+def _copies() -> Column:
+    """How often a document is taken, given its source's rate and seed."""
     whole = F.floor("rate")
-    return sized.alias("d").join(rates.alias("r"), F.expr("d.source <=> r.source")).select(
-        "row", "size", "source_size", "target",
-        (whole + (draw < F.col("rate") - whole).cast("int")).cast("int").alias("copies"))
+    return (whole + (_draw(F.col("seed")) < F.col("rate") - whole).cast("int")).cast("int")
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
@@ -74,15 +101,20 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
     Null sources count as one source; a source without words has rate 0. Returns
     doc_id, size, source_size, target, copies and taken (size times copies).
     """
-    return _with_copies(docs, F.struct("doc_id"), weights, share, max_repeats).select(
-        "row.doc_id", "size", "source_size", "target", "copies",
-        (F.col("size") * F.col("copies")).alias("taken"))
+    sized = _sizes(docs)
+    rates = source_rates(sized, weights, share, max_repeats)
+    return (sized.alias("d").join(_sent(rates), F.expr("d.source <=> r.source"))
+            .select("doc_id", "size", "source_size", "target", _copies().alias("copies"))
+            .withColumn("taken", F.col("size") * F.col("copies")))
 
 
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
              share: float = MIX_SHARE, max_repeats: float = MAX_REPEATS) -> DataFrame:
     """``docs`` with each row as many times as the mix takes it."""
-    return (_with_copies(docs, F.struct(*docs.columns), weights, share, max_repeats).where("copies > 0")
+    rates = source_rates(_sizes(docs), weights, share, max_repeats)
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row")).alias("d")
+    return (rows.join(_sent(rates), F.expr("d.source <=> r.source"))
+            .select("row", _copies().alias("copies")).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*"))
 
 

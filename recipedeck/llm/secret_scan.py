@@ -47,11 +47,14 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}", needs=("akia",)),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
-#: Credentials with a form of their own.
+_TOKEN = "[A-Za-z0-9_-]"
+#: Credentials with a form of their own. A web token is looked for once in each run of its
+#: characters, and only where two more runs follow: long runs would take quadratic time else.
 TOKEN_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", needs=("private key",)),
     Rule("bearer", r"(?ai:bearer) +([A-Za-z0-9._~+/-]{20,}=*)", needs=("bearer",)),
-    Rule("json_web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", needs=("eyj",)),
+    Rule("json_web_token", rf"(?<!{_TOKEN})(?={_TOKEN}++\.{_TOKEN}{{10,}}+\.{_TOKEN})"
+                           rf"{_TOKEN}*?eyJ{_TOKEN}{{10,}}\.{_TOKEN}+\.{_TOKEN}+", needs=("eyj",)),
 )
 RULES = BASE_RULES + TOKEN_RULES
 

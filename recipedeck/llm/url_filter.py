@@ -54,9 +54,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     urls = pages.select("url").distinct().select(
         "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda first: F.array_join(F.slice(labels, first, F.size(labels)), "."))
+    # Only parent domains with as many labels as some rule's host can match.
+    depths = sorted(row[0] for row in rules.where("host is not null")
+                    .select(F.size(F.split("host", r"\."))).distinct().collect())
+    labels = F.regexp_count("host", F.lit(r"\.")) + 1
+    hosts = F.array_compact(F.array(*[F.when(labels >= depth, F.substring_index("host", ".", -depth))
+                                      for depth in depths]).cast("array<string>"))
     prefixes = F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"),
                         lambda n: n <= F.length("path"))
     expressions = (urls.select("url", "path", F.explode(hosts).alias("host"))

@@ -57,3 +57,13 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r) for r in rows] == [(0, 1, 1, 1.0), (1, 1, 0, 1.0)]
     none = neighbours.usable_vectors(two.where("false"))
     assert neighbours.search_index(neighbours.build_index(none), none).count() == 0
+
+
+def test_a_host_of_very_many_labels_is_judged(spark):
+    rules = spark.createDataFrame(url_filter.SITE_RULES, "verdict string, host string, path string")
+    pages = spark.createDataFrame([(1, "http://" + "a." * 100_000 + "example.net/en/x"), (2, "http://" + "." * 100_000)],
+                                  "page_id long, url string")
+    rows = url_filter.judge_urls(pages, rules).orderBy("page_id").collect()
+    assert [row["rule"] for row in rows] == ["example.net/en/", None]
+    assert url_filter.judge_urls(pages.where("false"), rules).count() == 0
+    assert {row["verdict"] for row in url_filter.judge_urls(pages, rules.where("false")).collect()} == {"allow"}
