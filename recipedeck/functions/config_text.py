@@ -51,10 +51,17 @@ def _object_text(text: str) -> str:
 
 def _strict_json(value) -> str | None:
     """``value`` as JSON text if it is a mapping that JSON can express."""
+    if not isinstance(value, dict):
+        return None
     try:
-        return json.dumps(value, ensure_ascii=False, allow_nan=False) if isinstance(value, dict) else None
+        text = json.dumps(value, ensure_ascii=False, allow_nan=False)
     except (TypeError, ValueError):
         return None
+    try:
+        text.encode()
+    except UnicodeEncodeError:  # half of a surrogate pair can only be written escaped
+        return json.dumps(value)
+    return text
 
 
 def recover_config(text):

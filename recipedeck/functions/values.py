@@ -25,6 +25,20 @@ def text_of(v: str) -> str:
     return f"try_variant_get({v}, '$', 'string')"
 
 
+#: Stands before the digits of an integer that is too long for a variant's number.
+LONG_INTEGER_MARK = "\0"
+
+
+def manifest_text_of(v: str) -> str:
+    """``text_of`` for values of manifests, whose longest integers are marked text."""
+    return f"regexp_replace({text_of(v)}, '^\\\\x00(?=-?[0-9]+$)', '')"
+
+
+def manifest_json_of(v: str) -> str:
+    """SQL for the JSON text of manifest values, with marked integers as numbers again."""
+    return f"regexp_replace(to_json({v}), '\"\\\\\\\\u0000(-?[0-9]+)\"', '$1')"
+
+
 def is_text(v: str) -> str:
     return f"(schema_of_variant({v}) = 'STRING')"
 
@@ -53,7 +67,7 @@ def overlay(base: str, patch: str) -> str:
 def field_or(m: str, key: str, fallback: str | None) -> str:
     """SQL for the text of ``key``, or ``fallback`` only when the key is absent."""
     fb = "CAST(NULL AS STRING)" if fallback is None else "'" + fallback.replace("'", "\\'") + "'"
-    return f"CASE WHEN {has(m, key)} THEN {text_of(get(m, key))} ELSE {fb} END"
+    return f"CASE WHEN {has(m, key)} THEN {manifest_text_of(get(m, key))} ELSE {fb} END"
 
 
 _OBJECT_SHAPE = r"(?s)^\\s*[{].*[}]\\s*$"

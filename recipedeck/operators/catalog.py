@@ -36,7 +36,7 @@ def explode_recipes(manifests: DataFrame) -> DataFrame:
     return (manifests.filter("ok")
             .select("file_path", "defaults", F.posexplode("recipes").alias("pos", "recipe"))
             .select("file_path", F.col("pos").cast("int").alias("pos"),
-                    F.expr(V.text_of(V.get("recipe", "name"))).alias("name"),
+                    F.expr(V.manifest_text_of(V.get("recipe", "name"))).alias("name"),
                     "recipe", "defaults"))
 
 
@@ -86,12 +86,12 @@ def project_matrix(merged: DataFrame) -> DataFrame:
     Adds ``has_name`` and ``error`` (``missing_name`` when ``name`` is absent).
     """
     cfg = V.get("merged", "config")
-    cols = [F.expr(V.text_of(V.get("merged", "name"))).alias("recipe_name")]
+    cols = [F.expr(V.manifest_text_of(V.get("merged", "name"))).alias("recipe_name")]
     for out, key, fallback in MATRIX_FALLBACKS:
         cols.append(F.expr(V.field_or("merged", key, fallback)).alias(out))
     cols.append(F.expr(
         f"CASE WHEN merge_error THEN NULL WHEN {V.has('merged', 'config')} THEN"
-        f" CASE WHEN is_variant_null({cfg}) THEN NULL ELSE to_json({cfg}) END"
+        f" CASE WHEN is_variant_null({cfg}) THEN NULL ELSE {V.manifest_json_of(cfg)} END"
         f" ELSE '{{}}' END").alias("recipe_config"))
     has_name = F.expr(V.has("merged", "name"))
     return merged.select(
@@ -143,7 +143,7 @@ def count_by_type_queue(enabled_rows: DataFrame) -> DataFrame:
             .select("recipe_type", F.expr(cfg).alias("_cfg"))
             .filter(F.col("_cfg").isNotNull())
             .select("recipe_type",
-                    F.coalesce(F.expr(V.text_of(V.get("_cfg", "queue"))), F.lit("normal"))
+                    F.coalesce(F.expr(V.manifest_text_of(V.get("_cfg", "queue"))), F.lit("normal"))
                     .alias("queue"))
             .groupBy("recipe_type", "queue").agg(F.count(F.lit(1)).alias("n_recipes")))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
+from recipedeck.functions import values as V
 from recipedeck.operators import catalog as C
 from recipedeck.operators import matrix as M
 from recipedeck.sources.manifest_folder import read_manifest_folder
@@ -76,8 +77,8 @@ def manifest_parse_errors(spark: SparkSession, base_dir: str,
 def recipe_explode(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per recipe entry of every parsable manifest, with its defaults."""
     return C.explode_recipes(load_manifests(spark, base_dir, persist=False)).select(
-        "file_path", "pos", "name", F.to_json("recipe").alias("recipe_json"),
-        F.to_json("defaults").alias("defaults_json"))
+        "file_path", "pos", "name", F.expr(V.manifest_json_of("recipe")).alias("recipe_json"),
+        F.expr(V.manifest_json_of("defaults")).alias("defaults_json"))
 
 
 def recipe_enabled_filter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def recipe_defaults_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     recipes = C.explode_recipes(load_manifests(spark, base_dir, persist=False))
     return C.merge_defaults(recipes).select(
         "file_path", "pos",
-        F.when(~F.col("merge_error"), F.to_json("merged")).alias("merged_json"),
+        F.when(~F.col("merge_error"), F.expr(V.manifest_json_of("merged"))).alias("merged_json"),
         F.col("merge_error").alias("error"))
 
 

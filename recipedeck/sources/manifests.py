@@ -27,7 +27,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from recipedeck.functions.values import LONG_INTEGER_MARK
+
 _LOADER = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
+#: Spark's JSON reader takes no longer key, and no integer of more digits.
+MAX_KEY_CHARS = 50_000
+MAX_DIGITS = 38
 
 PARSED_SCHEMA = StructType([
     StructField("file_path", StringType()),
@@ -67,13 +72,15 @@ def _key_text(key) -> str:
 
 
 def _dump(value) -> str:
-    """YAML value -> JSON text; dates become their ISO text.
+    """YAML value -> JSON text; dates become their ISO text, very long integers marked text.
 
     Fractions are written with an exponent, which keeps them floating point where
     the text is parsed again: the version ``2.0`` stays ``2.0``.
     """
     if isinstance(value, dict):
         texts = {_key_text(k): _dump(v) for k, v in value.items()}
+        if max(map(len, texts), default=0) > MAX_KEY_CHARS:
+            raise ValueError(f"a key has more than {MAX_KEY_CHARS} characters")
         return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{v}" for k, v in texts.items()) + "}"
     if isinstance(value, (list, tuple, set)):
         return "[" + ",".join(map(_dump, value)) + "]"
@@ -83,6 +90,8 @@ def _dump(value) -> str:
         value = value.isoformat()
     elif isinstance(value, float):
         value = str(value)
+    elif isinstance(value, int) and len(str(abs(value))) > MAX_DIGITS:
+        value = LONG_INTEGER_MARK + str(value)
     elif isinstance(value, bytes):
         value = value.decode("latin-1")
     return json.dumps(value, ensure_ascii=False)
@@ -144,13 +153,12 @@ def _describe_document(doc):
     bad = 0
     dated = False
     if defaults is not None:
-        dated = isinstance(defaults.get("config"), dict) and _has_date(defaults["config"])
+        dated = _has_date(defaults.get("config"))
     if recipes is not None:
         entries = []
         for entry in recipes:
             if isinstance(entry, dict):
-                if not dated and isinstance(entry.get("config"), dict):
-                    dated = _has_date(entry["config"])
+                dated = dated or _has_date(entry.get("config"))
             else:
                 bad += 1
             entries.append(_dump(entry))
@@ -186,16 +194,22 @@ def parse_manifests(manifest_files: DataFrame, keep: tuple[str, ...] = ()) -> Da
     schema = StructType(PARSED_SCHEMA.fields + [source.schema[c] for c in keep])
     parsed = source.mapInArrow(_batch_parser(keep), schema)
     recipes = F.expr(
-        "transform(recipes_json, r -> try_variant_get(parse_json(r), '$', 'map<string,variant>'))")
-    defaults = F.expr(
-        "coalesce(try_variant_get(parse_json(defaults_json), '$', 'map<string,variant>'),"
-        " cast(map() as map<string,variant>))")
+        "transform(recipes_json, r -> try_variant_get(try_parse_json(r), '$', 'map<string,variant>'))")
+    defaults = F.expr("try_variant_get(try_parse_json(defaults_json), '$', 'map<string,variant>')")
+    # What YAML can express and Spark's JSON reader refuses fails only its own file.
+    refused = F.expr("parse_status = 'ok' AND bad_entries = 0 AND exists(recipes, r -> r IS NULL)"
+                     " OR defaults_json IS NOT NULL AND defaults IS NULL")
     ok = F.expr("parse_status = 'ok' AND recipes_state IN ('absent', 'ok') AND bad_entries = 0"
                 " AND defaults_state IN ('absent', 'ok')")
-    out = parsed.select(
+    read = (parsed.withColumn("recipes", recipes).withColumn("defaults", defaults)
+            .withColumn("refused", F.coalesce(refused, F.lit(False)))
+            .withColumn("parse_status", F.when(F.col("refused"), "yaml_syntax").otherwise(F.col("parse_status")))
+            .withColumn("message", F.when(F.col("refused"), "a value is too large to read").otherwise(F.col("message"))))
+    out = read.select(
         "file_path", "modified_at", "parse_status", "message", "defaults_state", "recipes_state",
-        "date_in_config", ok.alias("ok"), defaults.alias("defaults"),
-        F.coalesce(recipes, F.expr("cast(array() as array<map<string,variant>>)")).alias("recipes"),
+        "date_in_config", ok.alias("ok"),
+        F.coalesce("defaults", F.expr("cast(map() as map<string,variant>)")).alias("defaults"),
+        F.coalesce("recipes", F.expr("cast(array() as array<map<string,variant>>)")).alias("recipes"),
         F.col("bad_entries"), *keep)
     return out.select(
         "file_path", "modified_at", "ok", "parse_status", "defaults", "recipes",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recipedeck.functions import values as V
 from recipedeck.functions.config_text import normalize_config
+from recipedeck.operators import catalog as C
 from recipedeck.operators import launch as L
 from recipedeck.operators import tracking as T
 from recipedeck.plans import jobs as J
@@ -149,3 +150,26 @@ def test_updates_can_name_jobs_by_their_tracking_id(spark):
                                     "tracking_id string, updated_at timestamp, update_id long, patch string")
     state = T.current_jobs(jobs, updates, key="tracking_id").collect()
     assert {r["handle"]: r["status"] for r in state} == {"issue-1": "Q", "issue-2": "R"}
+
+
+def test_huge_values_in_a_manifest_fail_no_other_file(spark):
+    digits = "1" * 45
+    texts = [f"recipes: [{{name: a, project: {digits}, config: {{n: {digits}, s: '{digits}'}}}}]",
+             f"recipes: [{{name: a, n: {'9' * 1500}}}]", f"recipes: [{{name: a, ? {'k' * 60_000} : 1}}]",
+             f"recipes: [{{name: a, n: {'9' * 5000}}}]", "recipes: [{name: b}]", "recipes: [{name: a, config: [2024-01-01]}]"]
+    files = prepare(spark).createDataFrame(
+        [(f"/m{i}.yml", text, len(text), NOON) for i, text in enumerate(texts)],
+        "file_path string, content string, size_bytes long, modified_at timestamp")
+    manifests = parse_manifests(files)
+    kinds = {row["file_path"]: row["error_kind"] for row in manifests.collect()}
+    assert [kinds[f"/m{i}.yml"] for i in range(6)] == [None, None, "yaml_syntax", "yaml_syntax", None, "date_in_config"]
+    rows = {row["file_path"]: row for row in C.enabled_matrix_rows(manifests).collect()}
+    assert rows["/m0.yml"]["project"] == digits
+    assert json.loads(rows["/m0.yml"]["recipe_config"]) == {"n": int(digits), "s": digits}
+    assert rows["/m4.yml"]["recipe_name"] == "b"
+
+
+def test_half_a_surrogate_pair_in_a_config_stays_escaped(spark):
+    rows = prepare(spark).createDataFrame([("{'a': '\\ud800'}",), ("{'b': 1}",)], "recipe_config string")
+    found = [json.loads(row["config_json"]) for row in L.with_config(rows).orderBy("recipe_config").collect()]
+    assert found == [{"a": "\ud800"}, {"b": 1}]
