@@ -18,12 +18,13 @@ from pyspark.sql.types import (
 from recipedeck.functions import values as V
 from recipedeck.operators import sizing as Z
 from recipedeck.operators import tracking as T
+from recipedeck.operators import update_state as U
 from recipedeck.sources import receipts as R
 from recipedeck.session import table_dir
 from recipedeck.sources import store
 from recipedeck.sources import tracker as K
 from recipedeck.sources.store import folder_key
-from recipedeck.sources.tables import read_table
+from recipedeck.sources.tables import read_files, read_table
 
 
 # Reference SQL (DuckDB dialect, input tables registered as views) stating
@@ -430,13 +431,22 @@ JOB_TABLE_COLUMNS = ["handle", "status", "category", "last_checked", "n_updates"
 def job_state_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scheduled refresh: upsert the current job table by handle, then the summary.
 
-    Each run publishes a new version of ``{out}/jobs`` (previous rows whose
-    handle is not refreshed, plus every refreshed row) and of
-    ``{out}/summary``.  A run stopped midway publishes nothing partial; the
-    next run starts again from the last published version.
+    Only files of updates that no earlier run has folded are read; updates that
+    are in a file no longer stay applied. Each run publishes a new version of
+    ``{out}/jobs`` (previous rows whose handle is not refreshed, plus every
+    refreshed row) and of ``{out}/summary``.  A run stopped midway publishes
+    nothing partial; the next run starts again from the last published version.
     """
     root = _root(spark, "job_state_refresh", base_dir, out_dir)
-    state = T.with_current_fields(T.classify_status(_state(spark, base_dir)), "recipe_type")
+    unread = U.unread_files(spark, f"{base_dir.rstrip('/')}/status_updates.parquet", root)
+    # One short row for each file that arrived since the last run.
+    new = [row.asDict() for row in unread.collect()]
+    if new:
+        updates = read_files(spark, [row["path"] for row in new], "status_updates")
+        files = spark.createDataFrame([(row["file"],) for row in new], "file string")
+        U.add_updates(spark, root, updates, store.latest_change(spark, root) + 1, files)
+    applied = U.current_state(spark, _scan(spark, base_dir), root)
+    state = T.with_current_fields(T.classify_status(applied), "recipe_type")
     fresh = state.select(*JOB_TABLE_COLUMNS, "recipe_type")
     previous = store.read_latest(spark, f"{root}/jobs", fresh.schema)
     table = previous.join(fresh.select("handle"), "handle", "left_anti").unionByName(fresh)

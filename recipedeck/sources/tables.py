@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recipedeck.schemas import TABLES
@@ -44,6 +46,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spread(df) if name in ROW_HEAVY_TABLES else df
 
 
+def read_files(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
+    """Rows of the table ``name`` from some of its files, whose names are taken literally."""
+    prepare(spark)
+    literal = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+    df = spark.read.schema(TABLES[name]).parquet(*literal)
+    return spread(df) if name in ROW_HEAVY_TABLES else df
+
+
 def read_stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None):
     """Read ``{base_dir}/{name}.parquet`` as a stream of Parquet files.
 

@@ -1,102 +1,31 @@
 """Fold a stream of status updates into the current state of every tracked job.
 
-Updates are read with Structured Streaming and deduplicated by ``update_id``
-in Spark's state store (no watermark: a late update is never dropped).  Each
-micro-batch folds its updates into a compact state table — one row per
-(job, key) with the winning value, plus one row per job with its update count
-and last update time — published as version ``batch_id + 1``.  A batch whose
-version is already committed is skipped, so a replay after a restart changes
-nothing.  The tracked jobs come from the tracker export as a static table.
+Each micro-batch adds its updates to a state kept as changes (see
+``recipedeck.operators.update_state``), as version ``batch_id + 1``. A batch whose
+version is already there is skipped, so a replay after a restart changes nothing.
+No update is dropped for being late. The tracked jobs come from the tracker export
+as a static table.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from recipedeck.operators import tracking as T
+from recipedeck.operators.update_state import add_updates, current_state
 from recipedeck.session import table_dir
 from recipedeck.sources import store
 from recipedeck.sources import tracker as K
 from recipedeck.sources.store import folder_key
 from recipedeck.sources.tables import read_stream_table, read_table
 
-# One table holds both kinds of state rows: ``field`` rows carry a key's
-# winning JSON value and its (updated_at, update_id); ``job`` rows carry the
-# job's update count and last update time.
-STATE_SCHEMA = StructType([
-    StructField("kind", StringType()), StructField("tracking_id", StringType()),
-    StructField("key", StringType()), StructField("value_json", StringType()),
-    StructField("updated_at", TimestampType()), StructField("update_id", LongType()),
-    StructField("n_updates", LongType()),
-])
-
 DEFAULT_REFRESH = "15 minutes"
 
-STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _batch_state(batch: DataFrame) -> DataFrame:
-    # As in the batch fold, updates whose patch is not a JSON object are
-    # skipped inside each branch, so every patch is parsed once per branch.
-    patches = T.with_patch(batch)
-    fields = (patches.select("tracking_id", "updated_at", "update_id",
-                             F.explode_outer("patch_map").alias("key", "value"))
-              .filter(F.col("key").isNotNull())
-              .select(F.lit("field").alias("kind"), "tracking_id", "key",
-                      F.to_json("value").alias("value_json"), "updated_at", "update_id",
-                      F.lit(None).cast("long").alias("n_updates")))
-    applied_at = F.when(F.col("patch_map").isNotNull(), F.col("updated_at"))
-    jobs = (patches.select("tracking_id", applied_at.alias("_at")).groupBy("tracking_id")
-            .agg(F.count("_at").alias("n_updates"), F.max("_at").alias("updated_at"))
-            .filter(F.col("n_updates") > 0)).select(
-        F.lit("job").alias("kind"), "tracking_id", F.lit(None).cast("string").alias("key"),
-        F.lit(None).cast("string").alias("value_json"), "updated_at",
-        F.lit(None).cast("long").alias("update_id"), "n_updates")
-    return fields.unionByName(jobs)
-
-
-def merge_state(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine state rows: the greatest (updated_at, update_id) wins per key, counts add."""
-    rows = previous.unionByName(batch)
-    fields = (rows.filter(F.col("kind") == "field").groupBy("tracking_id", "key")
-              .agg(F.max_by(F.struct("value_json", "updated_at", "update_id"),
-                            F.struct("updated_at", "update_id")).alias("w"))
-              .select(F.lit("field").alias("kind"), "tracking_id", "key", "w.value_json",
-                      "w.updated_at", "w.update_id", F.lit(None).cast("long").alias("n_updates")))
-    jobs = (rows.filter(F.col("kind") == "job").groupBy("tracking_id")
-            .agg(F.sum("n_updates").alias("n_updates"), F.max("updated_at").alias("updated_at"))
-            .select(F.lit("job").alias("kind"), "tracking_id",
-                    F.lit(None).cast("string").alias("key"),
-                    F.lit(None).cast("string").alias("value_json"), "updated_at",
-                    F.lit(None).cast("long").alias("update_id"), "n_updates"))
-    return fields.unionByName(jobs)
-
-
-def folded_from_state(state: DataFrame) -> DataFrame:
-    """State rows -> the ``fold_patches`` shape (tracking_id, fields, n_updates, last_update)."""
-    fields = (state.filter(F.col("kind") == "field")
-              .groupBy("tracking_id").agg(F.map_from_entries(F.collect_list(F.struct(
-                  "key", F.expr("parse_json(value_json)").alias("value")))).alias("fields")))
-    jobs = state.filter(F.col("kind") == "job").select(
-        "tracking_id", "n_updates", F.col("updated_at").alias("last_update"))
-    return jobs.join(fields, "tracking_id", "left")
-
-
-def read_state(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_latest(spark, f"{root}/state", STATE_SCHEMA)
-
-
-def current_state(spark: SparkSession, jobs: DataFrame, root: str) -> DataFrame:
-    """Tracked jobs with every update folded so far applied."""
-    return T.apply_updates(jobs, folded_from_state(read_state(spark, root)))
-
-
 def _has_version(spark: SparkSession, root: str, version: int) -> bool:
-    return any(v == version for v, _ in store.committed_versions(spark, root))
+    newest = store.latest(spark, root)
+    return newest is not None and newest[0] >= version
 
 
 def _fold_batch(spark: SparkSession, root: str, jobs: DataFrame, summary: bool):
@@ -104,15 +33,7 @@ def _fold_batch(spark: SparkSession, root: str, jobs: DataFrame, summary: bool):
         # State and summary are checked separately, so a replay after a stop
         # between the two writes still produces the summary of this trigger.
         version = batch_id + 1
-        if not _has_version(spark, f"{root}/state", version):
-            # The batch feeds two branches; keeping it avoids re-reading the
-            # files and re-running the deduplication for the second one.
-            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                merged = merge_state(read_state(spark, root), _batch_state(batch))
-                store.write_version(merged, f"{root}/state", version)
-            finally:
-                batch.unpersist()
+        add_updates(spark, root, batch, version)
         if summary and not _has_version(spark, f"{root}/summary", version):
             state = T.with_current_fields(
                 T.classify_status(current_state(spark, jobs, root)), "recipe_type")
@@ -120,23 +41,12 @@ def _fold_batch(spark: SparkSession, root: str, jobs: DataFrame, summary: bool):
     return fold
 
 
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state on the executors' disks instead of in their memory.
-
-    A provider that the session names already is left as it is.
-    """
-    if spark.conf.get(STATE_PROVIDER_SETTING).endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_PROVIDER_SETTING, DISK_STATE_PROVIDER)
-
-
 def start(spark: SparkSession, updates: DataFrame, jobs: DataFrame, root: str,
           summary: bool = False, available_now: bool = True,
           refresh: str = DEFAULT_REFRESH):
     """Start the fold over a streaming ``updates`` DataFrame; returns the query."""
-    use_disk_state(spark)
-    deduped = updates.dropDuplicates(["update_id"])
-    writer = (deduped.writeStream.foreachBatch(_fold_batch(spark, root, jobs, summary))
-              .option("checkpointLocation", f"{root}/checkpoint")
+    writer = (updates.writeStream.foreachBatch(_fold_batch(spark, root, jobs, summary))
+              .option("checkpointLocation", f"{root}/changes-progress")
               .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=refresh)
