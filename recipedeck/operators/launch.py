@@ -8,6 +8,8 @@ repeat a recipe do not repeat the file lookups.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +53,9 @@ ESMVALTOOL_CANDIDATES = [
     "esmvaltool/recipes/examples/{n}.yml",
     "esmvaltool/recipes/*/recipe_{n}.yml",
 ]
+# With the wildcard expanded, the last candidate and one more match in any one subfolder.
+SUBFOLDER_ROOT = "esmvaltool/recipes/*/"
+SUBFOLDER_CANDIDATES = [SUBFOLDER_ROOT + "recipe_{n}.yml", SUBFOLDER_ROOT + "{n}.yml"]
 COSIMA_CANDIDATES = [
     "{n}", "{n}.py", "{n}.ipynb",
     "notebooks/{n}", "notebooks/{n}.py", "notebooks/{n}.ipynb",
@@ -190,9 +195,11 @@ def resolve_repository(requests: DataFrame) -> DataFrame:
         .alias("resolved_repository_url"))
 
 
-def with_checkout_root(requests: DataFrame) -> DataFrame:
+def with_checkout_root(requests: DataFrame, expand_wildcard: bool = False) -> DataFrame:
     """Add ``checkout`` (root folder probed for the recipe, type case-insensitive),
     ``is_cosima`` and ``candidates`` (paths in priority order)."""
+    other = ([*ESMVALTOOL_CANDIDATES[:-1], *SUBFOLDER_CANDIDATES] if expand_wildcard
+             else ESMVALTOOL_CANDIDATES)
     cos = F.expr(IS_COSIMA)
     folder = F.when(cos, F.lit(CHECKOUT_NAMES["cosima"])).otherwise(F.lit(CHECKOUT_NAMES["other"]))
     n = F.col("recipe_name")
@@ -200,20 +207,34 @@ def with_checkout_root(requests: DataFrame) -> DataFrame:
         "*", F.concat(_parent_dir("scripts_dir"), F.lit("/"), folder).alias("checkout"),
         cos.alias("is_cosima"),
         F.when(cos, _candidates(COSIMA_CANDIDATES, n))
-        .otherwise(_candidates(ESMVALTOOL_CANDIDATES, n)).alias("candidates"))
+        .otherwise(_candidates(other, n)).alias("candidates"))
 
 
-def resolve_paths(rooted: DataFrame, checkout_files: DataFrame) -> DataFrame:
+def resolve_paths(rooted: DataFrame, checkout_files: DataFrame, expand_wildcard: bool = False) -> DataFrame:
     """Per distinct (checkout, is_cosima, recipe_name): the first candidate that is a file.
 
     Returns ``checkout, is_cosima, recipe_name, recipe_path, priority`` (1-based).
+    With ``expand_wildcard``, the asterisk of subfolder candidates stands for one
+    folder whose name does not start with a dot; of several, the least path counts.
+    Files are keyed by their path and by the same path with that asterisk, so both
+    kinds of candidate are found by one equi-join.
     """
     keys = rooted.select("checkout", "is_cosima", "recipe_name", "candidates").dropDuplicates(
         ["checkout", "is_cosima", "recipe_name"])
     tried = keys.select("checkout", "is_cosima", "recipe_name",
                         F.posexplode("candidates").alias("idx", "path"))
     files = checkout_files.filter(F.col("kind") == "file").select("checkout", "path")
-    hits = tried.join(files, ["checkout", "path"], "left_semi")
+    if expand_wildcard:
+        in_subfolder = rf"(?s)^{re.escape(SUBFOLDER_ROOT[:-2])}[^./][^/]*/(.*)\z"
+        below = F.when(F.col("path").rlike(in_subfolder),
+                       F.concat(F.lit(SUBFOLDER_ROOT), F.regexp_extract("path", in_subfolder, 1)))
+        keyed = files.select("checkout", F.col("path").alias("file"), F.posexplode(
+            F.array("path", below)).alias("any_folder", "path"))
+        any_folder = (~F.col("is_cosima") & (F.col("idx") >= len(ESMVALTOOL_CANDIDATES) - 1)).cast("int")
+        hits = (tried.withColumn("any_folder", any_folder)
+                .join(keyed, ["checkout", "path", "any_folder"]).withColumn("path", F.col("file")))
+    else:
+        hits = tried.join(files, ["checkout", "path"], "left_semi")
     return (hits.groupBy("checkout", "is_cosima", "recipe_name")
             .agg(F.min(F.struct(F.col("idx"), F.col("path"))).alias("best"))
             .select("checkout", "is_cosima", "recipe_name",

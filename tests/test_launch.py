@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import model
+from recipedeck.operators import launch as L
 from recipedeck.plans import launches as J
 
 
@@ -77,3 +78,42 @@ def test_run_plan_build_publishes_plan_and_rejects(spark, small, tmp_path):
     rejects = spark.read.parquet(sorted((tmp_path / "plan" / "rejects").iterdir())[-1].as_posix())
     assert {r["request_id"] for r in rejects.collect()} == {
         rid for rid, row in plan.items() if row["error"] is not None}
+
+
+def test_wildcard_stands_for_one_visible_folder(spark, folder):
+    files = {}
+    for row in model.load(folder, "checkout_files"):
+        if row["kind"] == "file":
+            files.setdefault(row["checkout"], []).append(row["path"])
+    plain = {r["request_id"]: (r["recipe_path"], r["priority"]) for r in _rows(J.recipe_path_resolution(spark, folder))}
+    expected = {}
+    for request in model.load(folder, "run_requests"):
+        rid, name = request["request_id"], request["recipe_name"]
+        if (request["recipe_type"] or "").lower() == "cosima" or plain.get(rid, ("", 9))[1] < 5:
+            if rid in plain:
+                expected[rid] = plain[rid]
+            continue
+        checkout = request["scripts_dir"].rstrip("/").rsplit("/", 1)[0] + "/ESMValTool-ci"
+        for priority, ending in ((5, f"recipe_{name}.yml"), (6, f"{name}.yml")):
+            parts = [path.split("/", 3) for path in files.get(checkout, ())]
+            found = ["/".join(p) for p in parts if len(p) == 4 and p[:2] == ["esmvaltool", "recipes"]
+                     and p[2][:1] not in ("", ".") and p[3] == ending]
+            if found:
+                expected[rid] = (min(found, key=str.encode), priority)
+                break
+    got = {r["request_id"]: (r["recipe_path"], r["priority"]) for r in _rows(J.recipe_wildcard_resolution(spark, folder))}
+    assert got == expected and any(priority > 4 for _, priority in got.values())
+
+
+def test_wildcard_is_literal_in_names_and_skips_hidden_folders(spark):
+    root = "esmvaltool/recipes"
+    names = ["a", "*/b", "c"]
+    paths = [f"{root}/.hidden/a.yml", f"{root}/x/y/a.yml", f"{root}/z/b.yml", f"{root}/y/c.yml", f"{root}/b/c.yml",
+             f"{root}/w/recipe_*/b.yml"]
+    requests = spark.createDataFrame([(n, "esmvaltool", "/s/scripts") for n in names],
+                                     "recipe_name string, recipe_type string, scripts_dir string")
+    files = spark.createDataFrame([("/s/ESMValTool-ci", path, "file") for path in paths],
+                                  "checkout string, path string, kind string")
+    found = L.resolve_paths(L.with_checkout_root(requests, True), files, True).collect()
+    assert {r["recipe_name"]: (r["recipe_path"], r["priority"]) for r in found} == {
+        "*/b": (f"{root}/w/recipe_*/b.yml", 5), "c": (f"{root}/b/c.yml", 6)}
