@@ -14,6 +14,7 @@ from recipedeck.sources.manifest_folder import read_manifest_folder
 from recipedeck.sources.manifests import parse_manifests
 from recipedeck.session import table_dir
 from recipedeck.sources import store
+from recipedeck.sources.small_files import can_write_files, write_small_files
 from recipedeck.sources.store import folder_key
 from recipedeck.sources.tables import read_table, spread
 
@@ -225,24 +226,25 @@ def manifest_matrix_build(spark: SparkSession, base_dir: str,
 def matrix_documents(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one compact include-document per successful request as text.
 
-    Each request's document lands in ``{folder}/request_id={id}/`` of a new
-    version folder.  The documents are computed once, kept while they are
-    written, and returned from there; reading the folder back would list one
-    directory per request.
+    Each request's document is the file ``{request_id}.json`` of a new version
+    folder. Where the store cannot be written by name, it lies in a folder of its
+    own, ``request_id={request_id}``. The documents are computed once, kept while
+    they are written, and returned from there.
     """
     root = _root(spark, "matrix_documents", base_dir, out_dir)
     docs = (M.matrix_documents(*MatrixInputs(spark, base_dir).parts())
             .select("request_id", "document").persist(StorageLevel.MEMORY_AND_DISK))
     current = store.latest(spark, root)
-    # Requests of one popular manifest arrive together, so the writer would
-    # open most of the files in one task; hashing by request over one
-    # partition per core spreads them.  The count is explicit so adaptive
-    # execution keeps it instead of merging small partitions.
-    writers = spark.sparkContext.defaultParallelism
-    store.write_version(docs.select("document", "request_id").repartition(writers, "request_id"),
-                        root,
-                        (current[0] + 1) if current else 1,
-                        partition_by=["request_id"], fmt="text")
+    version = current[0] + 1 if current else 1
+    # Requests of one popular manifest arrive together; hashing by request over one
+    # partition per core spreads the files that each task writes.
+    dealt = docs.repartition(spark.sparkContext.defaultParallelism, "request_id")
+    if can_write_files(root):
+        write_small_files(dealt.select(F.concat("request_id", F.lit(".json")).alias("name"),
+                                       F.col("document").alias("content")), store.version_folder(root, version))
+    else:
+        store.write_version(dealt.select("document", "request_id"), root, version,
+                            partition_by=["request_id"], fmt="text")
     return docs
 
 

@@ -56,10 +56,15 @@ def new_token() -> str:
     return uuid.uuid4().hex
 
 
+def version_folder(root: str, version: int) -> str:
+    """A new folder for ``version`` of the table at ``root``."""
+    return f"{root}/{version:010d}-{new_token()}"
+
+
 def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> str:
     """Write ``df`` as ``version`` of the table at ``root``; returns its folder."""
-    folder = f"{root}/{version:010d}-{new_token()}"
+    folder = version_folder(root, version)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

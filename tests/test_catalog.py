@@ -111,8 +111,7 @@ def test_matrix_build_and_documents(spark, folder, tmp_path):
                                  "esmvaltool_version", "conda_module", "project",
                                  "repository_url"} for item in doc["include"])
     (version,) = [p for p in (tmp_path / "docs").iterdir() if (p / "_SUCCESS").exists()]
-    written = {r["request_id"]: json.loads(r["value"]) for r in _rows(
-        spark.read.schema("value string, request_id bigint").text(str(version)))}
+    written = {int(path.stem): json.loads(path.read_text()) for path in version.glob("*.json")}
     assert written == docs
 
 
