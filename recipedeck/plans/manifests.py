@@ -14,7 +14,7 @@ from recipedeck.sources.manifest_folder import read_manifest_folder
 from recipedeck.sources.manifests import parse_manifests
 from recipedeck.session import table_dir
 from recipedeck.sources import store
-from recipedeck.sources.small_files import can_write_files, write_small_files
+from recipedeck.sources.small_files import can_open_files, write_small_files
 from recipedeck.sources.store import folder_key
 from recipedeck.sources.tables import read_table, spread
 
@@ -239,7 +239,7 @@ def matrix_documents(spark: SparkSession, base_dir: str, out_dir: str | None = N
     # Requests of one popular manifest arrive together; hashing by request over one
     # partition per core spreads the files that each task writes.
     dealt = docs.repartition(spark.sparkContext.defaultParallelism, "request_id")
-    if can_write_files(root):
+    if can_open_files(root):
         write_small_files(dealt.select(F.concat("request_id", F.lit(".json")).alias("name"),
                                        F.col("document").alias("content")), store.version_folder(root, version))
     else:

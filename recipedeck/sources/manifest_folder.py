@@ -5,37 +5,55 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from recipedeck.session import prepare
+from recipedeck.sources.small_files import can_open_files, file_system
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 ENDINGS = "*.{yml,yaml}"
 
 
+@F.arrow_udf(BinaryType())
+def _contents(paths: pa.Array) -> pa.Array:
+    found = []
+    for path in paths.to_pylist():
+        if path is None:
+            found.append(None)
+            continue
+        files, place = file_system(path)
+        with files.open_input_stream(place) as opened:
+            found.append(opened.read())
+    return pa.array(found, pa.binary())
+
+
 def _overlooked(spark: SparkSession, fs, root: str) -> tuple[list[str], list[tuple]]:
     """What Spark's file listing skips below ``root``.
 
     It skips folders whose names start with a dot or an underscore, unless they
     are asked for: returned as one pattern per level of the tree. It also leaves
     out empty files and files that have such names themselves: returned as rows.
+    Their content is null where tasks can read it.
     """
     jvm = spark.sparkContext._jvm
+    in_tasks = can_open_files(root)
 
     def matches(pattern: str):
         return fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or []
 
     def row(status):
-        content = b""
-        if status.getLen() > 0:
+        content = None if in_tasks and status.getLen() > 0 else b""
+        if status.getLen() > 0 and not in_tasks:
             stream = fs.open(status.getPath())
             try:
                 content = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
             finally:
                 stream.close()
         changed = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
-        return status.getPath().toString(), changed, status.getLen(), bytearray(content)
+        return status.getPath().toString(), changed, status.getLen(), content
 
     patterns, rows, level = [], [], root
     while len(matches(f"{level}/*")) > 0:
@@ -56,8 +74,8 @@ def read_manifest_folder(spark: SparkSession, folder: str, known_as: str | None
     the manifests' users know the folder, if it is not where it is read from.
     The text is unchanged, but for bytes that are not UTF-8, which become
     replacement characters. A folder that does not exist is an error. Executors
-    read the files; only those with a hidden name of their own, which Spark
-    does not read, come through the driver.
+    read the files. Spark does not read those with a hidden name of their own:
+    tasks open them by name, or the driver where only Spark can reach the store.
     """
     prepare(spark)
     folder = folder.rstrip("/")
@@ -68,9 +86,11 @@ def read_manifest_folder(spark: SparkSession, folder: str, known_as: str | None
     root = fs.makeQualified(jpath).toString().rstrip("/")
     pattern = re.sub(r"([\\{}\[\]*?])", r"\\\1", root)
     hidden, rows = _overlooked(spark, fs, pattern)
+    found = spark.createDataFrame(rows, FILE_SCHEMA).repartition(spark.sparkContext.defaultParallelism, "path")
+    found = found.withColumn("content", F.coalesce("content", _contents(F.when(F.col("content").isNull(), F.col("path")))))
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", ENDINGS).load([pattern, *hidden])
-             .unionByName(spark.createDataFrame(rows, FILE_SCHEMA)))
+             .unionByName(found))
     below = F.substring("path", len(root) + 1, 2**31 - 1)
     return files.select(
         F.concat(F.lit((folder if known_as is None else known_as).rstrip("/")), below).alias("file_path"),

@@ -63,14 +63,15 @@ def read_small_files(spark: SparkSession, folder: str, pattern: str, known: Data
         F.expr("make_valid_utf8(cast(content as string))").alias("content"))
 
 
-def _file_system(folder: str) -> tuple[arrow_fs.FileSystem, str]:
+def file_system(folder: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The store that holds a file or folder, as tasks open it, and its path there."""
     return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "/", folder)))
 
 
-def can_write_files(folder: str) -> bool:
-    """Whether tasks can write below ``folder`` by name."""
+def can_open_files(folder: str) -> bool:
+    """Whether tasks can open files below ``folder`` by name."""
     try:
-        _file_system(folder)
+        file_system(folder)
     except (ValueError, OSError, NotImplementedError):
         return False
     return True
@@ -82,7 +83,7 @@ class _FileWriter(DataSourceWriter):
 
     def write(self, rows: Iterator) -> WriterCommitMessage:
         # A task that runs again writes the same files again.
-        files, root = _file_system(self.folder)
+        files, root = file_system(self.folder)
         made = set()
         for row in rows:
             path = f"{root}/{row['name']}"
@@ -95,7 +96,7 @@ class _FileWriter(DataSourceWriter):
         return WriterCommitMessage()
 
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
-        files, root = _file_system(self.folder)
+        files, root = file_system(self.folder)
         files.create_dir(root, recursive=True)
         files.open_output_stream(f"{root}/_SUCCESS").close()
 
