@@ -3,8 +3,8 @@
 Vectors are dealt to shards by their ids. Each shard builds a hierarchical
 navigable small-world graph: every node links to diverse near nodes that came
 before it and gets links back, first among few nodes, then among more. The graph
-is stored as flat neighbour arrays, one row a shard. Blocks of queries walk every
-shard's graph and the shards' results are merged.
+is stored as flat neighbour arrays, one row a shard. The queries walk every shard's
+graph and the shards' results are merged.
 
 Vectors get one more component that makes their lengths equal, so the nearest
 vector is the one with the largest inner product.
@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recipedeck.llm.shards import ask_shards
 from recipedeck.llm.tables import read_corpus, saved
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 MIN_SHARDS = 12
 SHARD_ROWS = 50_000
-QUERY_BLOCK_ROWS = 4096
 LINKS = 16
 CANDIDATES = 48
 BEAM = 96
@@ -209,30 +209,24 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS,
     return saved(dealt.groupBy("shard").applyInArrow(build, _INDEX))
 
 
-def search_index(index: DataFrame, queries: DataFrame, count: int = NEIGHBOURS,
-                 block_rows: int = QUERY_BLOCK_ROWS) -> DataFrame:
-    """The ``count`` nearest found for each of ``queries(vec_id, embedding)``, best first."""
-    blocks = -(-queries.count() // block_rows) or 1
-    shards = index.select("shard").collect()
-    dealt = queries.select("vec_id", "embedding",
-                           F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(blocks)).cast("int").alias("block"),
-                           F.explode(F.array(*[F.lit(row["shard"]) for row in shards])
-                                     .cast("array<int>")).alias("shard"))
-    graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-    def search(graph: pa.Table, asked: pa.Table) -> pa.Table:
-        if not graph.num_rows or not asked.num_rows:
-            found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-        else:
-            parts = {name: graph[name][0].values.to_numpy() for name in ("ids", "first_id")}
-            parts["vectors"] = graph["vectors"][0].as_py()
-            parts |= {name: [layer.values.to_numpy() for layer in graph[name][0]]
-                      for name in ("layer_nodes", "layer_links")}
-            found = search_graph(parts, asked["vec_id"].to_numpy(), _matrix(asked["embedding"]), count)
+def search_index(index: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+    """The ``count`` nearest found for each of ``queries(vec_id, embedding)``, best first.
+
+    Every shard's graph is read once, and all queries stream past it.
+    """
+    shards = [row["shard"] for row in index.select("shard").collect()]
+    asked = queries.select("vec_id", "embedding", F.explode(F.array(*map(F.lit, shards)).cast("array<int>")).alias("shard"))
+
+    def load(row: dict) -> dict:
+        graph = {name: row[name].values.to_numpy() for name in ("ids", "first_id")}
+        graph |= {name: [layer.values.to_numpy() for layer in row[name]] for name in ("layer_nodes", "layer_links")}
+        return graph | {"vectors": row["vectors"].as_py()}
+
+    def search(graph: dict, table: pa.Table) -> pa.Table:
+        found = search_graph(graph, table["vec_id"].to_numpy(), _matrix(table["embedding"]), count)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, found))))
 
-    found = graphs.groupBy("shard", "block").cogroup(dealt.groupBy("shard", "block")).applyInArrow(
-        search, "query_id long, vec_id long, score double")
+    found = ask_shards(index, asked, load, search, "query_id long, vec_id long, score double", 2 * len(shards) or 1)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))

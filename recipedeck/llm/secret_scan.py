@@ -9,7 +9,6 @@ joined back to every path that holds the blob.
 from __future__ import annotations
 
 import re
-import uuid
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -17,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recipedeck.llm.tables import read_corpus
+from recipedeck.llm.tables import read_corpus, saved
 from recipedeck.session import table_dir
-from recipedeck.sources.store import exists
+from recipedeck.sources.store import exists, folder_key
 
 
 @dataclass(frozen=True)
@@ -58,6 +57,11 @@ TOKEN_RULES = (
 )
 RULES = BASE_RULES + TOKEN_RULES
 
+#: So many unread blobs a task are joined by hash; more are sorted, which can spill.
+MAX_HASHED_BLOBS = 500_000
+#: Tasks over which copies of one text are spread when they are masked.
+COPIES_OVER_TASKS = 16
+
 _SPANS = "array<struct<start: int, kind_order: int, end: int, kind: string>>"
 _LEDGER = f"blob string, rule_versions array<string>, spans {_SPANS}"
 
@@ -74,7 +78,8 @@ def find_secrets(text: str, rules: tuple[Rule, ...]) -> list[tuple[int, int, str
 
 
 def _scan(pending: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """Scan ``pending(blob, text, unseen)`` with the rule versions listed in ``unseen``."""
+    """Scan ``pending(blob, text, unseen)`` with the rules whose numbers are listed in ``unseen``."""
+    versions = F.array(*[F.lit(rule.version) for rule in rules])
 
     @F.arrow_udf(_SPANS)
     def spans(texts: pa.Array, unseen: pa.Array) -> pa.Array:
@@ -82,12 +87,12 @@ def _scan(pending: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
         return pa.array([
             [{"start": start, "kind_order": order[kind], "end": end, "kind": kind}
              for start, end, kind in find_secrets(
-                 text.as_py() or "", tuple(r for r in rules if r.version in set(versions.as_py())))]
-            for text, versions in zip(texts, unseen)],
+                 text.as_py() or "", tuple(rules[number] for number in numbers.as_py()))]
+            for text, numbers in zip(texts, unseen)],
             pa.list_(pa.struct([("start", pa.int32()), ("kind_order", pa.int32()),
                                 ("end", pa.int32()), ("kind", pa.string())])))
 
-    return pending.select("blob", F.col("unseen").alias("rule_versions"),
+    return pending.select("blob", F.transform("unseen", lambda number: F.get(versions, number)).alias("rule_versions"),
                           spans("text", "unseen").alias("spans"))
 
 
@@ -102,20 +107,23 @@ def scan_versions(files: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = R
     spark = files.sparkSession
     named = files.select("path", F.coalesce("text", F.lit("")).alias("text"))
     blob = F.sha2("text", 256)
-    paths = named.select("path", blob.alias("blob")).distinct()
+    paths = saved(named.select("path", blob.alias("blob")).distinct())
     if exists(spark, ledger_dir):
         ledger = spark.read.schema(_LEDGER).parquet(ledger_dir)
     else:
         ledger = spark.createDataFrame([], _LEDGER)
     seen = ledger.select("blob", F.explode("rule_versions").alias("version")).groupBy("blob").agg(
         F.collect_set("version").alias("seen"))
-    versions = F.array(*[F.lit(rule.version) for rule in rules])
+    unseen = F.array_compact(F.array(*[
+        F.when(~F.coalesce(F.array_contains("seen", rule.version), F.lit(False)), F.lit(number))
+        for number, rule in enumerate(rules)]))
     pending = (paths.groupBy("blob").agg(F.min("path").alias("path")).join(seen, "blob", "left")
-               .select(F.struct("path", "blob").alias("key"), F.array_except(
-                   versions, F.coalesce("seen", F.array().cast("array<string>"))).alias("unseen"))
+               .select(F.struct("path", "blob").alias("key"), unseen.alias("unseen"))
                .where(F.size("unseen") > 0))
+    if pending.count() <= MAX_HASHED_BLOBS * int(spark.conf.get("spark.sql.shuffle.partitions")):
+        pending = pending.hint("shuffle_hash")
     texts = named.select(F.struct("path", blob.alias("blob")).alias("key"), "text")
-    unread = texts.join(pending.hint("shuffle_hash"), "key").select("key.blob", "text", "unseen")
+    unread = texts.join(pending, "key").select("key.blob", "text", "unseen")
     _scan(unread, rules).write.mode("append").parquet(ledger_dir)
 
     current = spark.read.schema(_LEDGER).parquet(ledger_dir)
@@ -127,9 +135,9 @@ def scan_versions(files: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = R
         "path", "blob", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
-def new_ledger_dir(spark: SparkSession) -> str:
-    """A folder for a ledger that starts empty, in the shared store."""
-    return table_dir(spark, "llm", "secret-ledger", uuid.uuid4().hex)
+def ledger_dir(spark: SparkSession, base_dir: str) -> str:
+    """The ledger kept for a folder of tables, in the shared store."""
+    return table_dir(spark, "llm", "secret-ledger", folder_key(base_dir))
 
 
 def _written(spans: Column) -> Column:
@@ -137,9 +145,12 @@ def _written(spans: Column) -> Column:
 
 
 def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Secrets in every document: counts and places of the base rules' finds, and all places."""
+    """Secrets in every document: counts and places of the base rules' finds, and all places.
+
+    The ledger stays, so the next run scans only texts and rules that are new.
+    """
     docs = read_corpus(spark, base_dir, "documents").select(F.col("doc_id").alias("path"), "text")
-    found = scan_versions(docs, new_ledger_dir(spark))
+    found = scan_versions(docs, ledger_dir(spark, base_dir))
     base = F.filter("spans", lambda s: s["kind"].isin([rule.kind for rule in BASE_RULES]))
     count = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{rule.kind}')) as long) as n_{rule.kind}")
              for rule in BASE_RULES]
@@ -168,9 +179,11 @@ def redact_secrets(docs: DataFrame, ledger_dir: str, mask: str = "[secret]") ->
     files = docs.select(F.col("doc_id").alias("path"), "text")
     blob = F.sha2(F.coalesce("text", F.lit("")), 256)
     found = (scan_versions(files, ledger_dir).where(F.size("spans") > 0)
-             .groupBy("blob").agg(F.first("spans").alias("spans")))
-    rows = (docs.select(blob.alias("blob"), F.struct(*docs.columns).alias("row"))
-            .join(found, "blob", "left")
+             .groupBy("blob").agg(F.first("spans").alias("spans"))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COPIES_OVER_TASKS - 1)))))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(COPIES_OVER_TASKS)).cast("int")
+    rows = (docs.select(blob.alias("blob"), part.alias("part"), F.struct(*docs.columns).alias("row"))
+            .join(found, ["blob", "part"], "left")
             .select("row", F.when(F.col("spans").isNull(), F.col("row.text"))
                     .otherwise(masked("row.text", "spans")).alias("text")))
     return rows.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name)
