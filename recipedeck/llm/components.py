@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour of a node moves to the node's least neighbour, then every smaller
     one does.  What remains are stars around the least nodes.  A round needs the
     least neighbour of each node only, an aggregate that combines before the
-    shuffle, so a node with very many links costs no task more than its share.
+    shuffle. Links of a node with very many are joined with it in parts, which
+    adaptive execution makes of partitions that are far larger than others.
     """
     current = saved(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recipedeck.llm.tables import read_corpus, saved
+from recipedeck.llm.tables import join_spread, read_corpus, saved
 from recipedeck.session import table_dir
 from recipedeck.sources.store import exists, folder_key
 
@@ -59,8 +59,6 @@ RULES = BASE_RULES + TOKEN_RULES
 
 #: So many unread blobs a task are joined by hash; more are sorted, which can spill.
 MAX_HASHED_BLOBS = 500_000
-#: Tasks over which copies of one text are spread when they are masked.
-COPIES_OVER_TASKS = 16
 
 _SPANS = "array<struct<start: int, kind_order: int, end: int, kind: string>>"
 _LEDGER = f"blob string, rule_versions array<string>, spans {_SPANS}"
@@ -179,11 +177,9 @@ def redact_secrets(docs: DataFrame, ledger_dir: str, mask: str = "[secret]") ->
     files = docs.select(F.col("doc_id").alias("path"), "text")
     blob = F.sha2(F.coalesce("text", F.lit("")), 256)
     found = (scan_versions(files, ledger_dir).where(F.size("spans") > 0)
-             .groupBy("blob").agg(F.first("spans").alias("spans"))
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COPIES_OVER_TASKS - 1)))))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(COPIES_OVER_TASKS)).cast("int")
-    rows = (docs.select(blob.alias("blob"), part.alias("part"), F.struct(*docs.columns).alias("row"))
-            .join(found, ["blob", "part"], "left")
+             .groupBy("blob").agg(F.first("spans").alias("spans")))
+    texts = docs.select("doc_id", blob.alias("blob"), F.struct(*docs.columns).alias("row"))
+    rows = (join_spread(texts, found, ["blob"], "doc_id", "left")
             .select("row", F.when(F.col("spans").isNull(), F.col("row.text"))
                     .otherwise(masked("row.text", "spans")).alias("text")))
     return rows.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name)

@@ -27,6 +27,18 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def join_spread(rows: DataFrame, few: DataFrame, keys: list[str], spread_by: str, how: str = "inner",
+                parts: int = 16) -> DataFrame:
+    """``rows`` joined with ``few``, which has one row per key, each key over ``parts`` tasks.
+
+    ``few`` is repeated that often, so that a key with very many rows costs no one
+    task more than its share. ``spread_by`` is a column that tells a key's rows apart.
+    """
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    repeated = few.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(repeated, [*keys, "part"], how).drop("part")
+
+
 def id_fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: CRC-32 of its id written as text, modulo ``folds``.
 
