@@ -85,7 +85,7 @@ def shared_axes(fingerprints: int, max_bits: int = MAX_BITS) -> int:
         cells = comb(max_bits + shared, max_bits)
         return cells * fingerprints * (1 + fingerprints / 2 ** (48 * shared / (max_bits + shared)))
 
-    return min(range(2, 13), key=work)
+    return min(range(3, 13), key=work)
 
 
 def _in_crowded_cells(prints: DataFrame, max_bits: int) -> DataFrame:
