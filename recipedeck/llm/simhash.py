@@ -126,10 +126,11 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, crowded_cell
         dense = _in_crowded_cells(placed.join(crowded, ["kept", "cell"], "left_semi").select("fingerprint").distinct(), max_bits)
         placed = placed.join(crowded, ["kept", "cell"], "left_anti")
     # A pair may share several cells; it is reported in that of its first common axes.
+    # A small file of fingerprints has very many cells: far too many to broadcast.
     common = " + ".join(
         f"if(({counts.format('l.')} ^ {counts.format('r.')}) & {mask}L = 0, {1 << axis}, 0)"
         for axis, mask in enumerate(masks))
-    pairs = placed.alias("l").join(placed.alias("r"), F.expr(
+    pairs = placed.alias("l").join(placed.alias("r").hint("merge"), F.expr(
         "l.kept = r.kept and l.cell = r.cell and l.fingerprint < r.fingerprint "
         f"and bit_count(l.fingerprint ^ r.fingerprint) <= {max_bits} "
         f"and ({common}) & l.upto = l.kept")).selectExpr(
@@ -151,7 +152,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                                fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     linked = connected_components(close_fingerprints(distinct.select("fingerprint"), max_bits))
-    members = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    members = distinct.hint("merge").join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint")
     named = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = join_spread(members, named, ["component"], "fingerprint").select("fingerprint", "component", "component_id")
     classes = distinct.join(classes, "fingerprint", "left").select(
