@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     one does.  What remains are stars around the least nodes.  A round needs the
     least neighbour of each node only, an aggregate that combines before the
     shuffle. Links of a node with very many are joined with it in parts, which
-    adaptive execution makes of partitions that are far larger than others.
+    adaptive execution makes of partitions that are far larger than others. None
+    of these tables is broadcast, as there may be as many nodes as rows in the data.
     """
     current = saved(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
@@ -24,10 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while state != before:
         both = current.union(current.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = (both.join(least, "a").where("b > a")
+        larger = (both.join(least.hint("merge"), "a").where("b > a")
                   .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        current = saved(larger.join(least, "a").select(
+        current = saved(larger.join(least.hint("merge"), "a").select(
             F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
             F.col("least").alias("b")).distinct())
         before, state = state, _state(current)
