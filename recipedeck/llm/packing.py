@@ -242,13 +242,17 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json",
                    capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pieces of every document with their CRC-32, sequence and offset in it."""
+    """Pieces of every document with their sequence, offset in it, CRC-32 and token ids.
+
+    A sequence is the ``ids`` of its pieces in the order of their offsets, as
+    little-endian unsigned 32-bit integers.
+    """
     pieces = token_pieces(docs, tokenizer_text(tokenizer), capacity)
     listed = saved(pieces.select("doc_id", "piece", "start", "length",
-                                 F.crc32("ids").alias("ids_crc32")))
+                                 F.crc32("ids").alias("ids_crc32"), "ids"), compression="zstd")
     return pack(listed, capacity)
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pack all documents of the corpus into training sequences."""
-    return pack_documents(read_corpus(spark, base_dir, "documents"))
+    """Where each piece of the corpus's documents goes in the training sequences."""
+    return pack_documents(read_corpus(spark, base_dir, "documents")).drop("ids")

@@ -15,7 +15,7 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, compression: str | None = None) -> DataFrame:
     """``df`` written to a new folder of the shared store and read back.
 
     Cuts the lineage: a lost executor costs a reread, not the work before it,
@@ -23,7 +23,7 @@ def saved(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = table_dir(spark, "llm", uuid.uuid4().hex)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return spark.read.schema(df.schema).parquet(folder)
 
 
