@@ -79,3 +79,11 @@ def test_small_files_keep_their_names_and_texts(spark, tmp_path):
     read = read_small_files(spark, folder, "*.json").withColumn("content", F.coalesce("content", F.lit("")))
     assert {(r["path"].split("/files/")[1], r["content"]) for r in read.collect()} == set(rows)
     assert os.path.exists(f"{folder}/_SUCCESS")
+
+
+def test_names_of_small_files_do_not_pass_through_the_driver(spark, tmp_path, monkeypatch):
+    write(str(tmp_path / "in/deep"), {"a.json": "[1]", "b.json": "", ".c.json": "2", "_d=1.json": "3"})
+    frame = type(spark.range(1))
+    monkeypatch.setattr(frame, "inputFiles", lambda self: pytest.fail("names were collected"))
+    rows = read_small_files(spark, str(tmp_path / "in"), "*.json").collect()
+    assert {(os.path.basename(r["path"]), r["content"]) for r in rows} == {("a.json", "[1]"), ("b.json", None), ("_d=1.json", "3")}
