@@ -3,6 +3,7 @@
 import pytest
 
 from recipedeck.plans.manifests import manifest_folder_load
+from recipedeck.sources import manifest_folder
 
 FILES = {
     "top.yml": b"recipes: [{name: a}]\r\n",
@@ -42,3 +43,11 @@ def test_missing_and_empty_folders(spark, tmp_path):
         manifest_folder_load(spark, str(tmp_path / "nowhere"))
     (tmp_path / "bare").mkdir()
     assert manifest_folder_load(spark, str(tmp_path / "bare"), out_dir=str(tmp_path / "out")).count() == 0
+
+
+def test_tasks_list_the_tree(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifest_folder, "_overlooked", lambda *_: pytest.fail("the driver listed the tree"))
+    (tmp_path / "in/.ci").mkdir(parents=True)
+    (tmp_path / "in/.ci/x.yml").write_bytes(b"recipes: []")
+    rows = manifest_folder_load(spark, str(tmp_path / "in"), "", str(tmp_path / "out")).collect()
+    assert [r["file_path"] for r in rows] == ["/.ci/x.yml"]
