@@ -3,10 +3,12 @@
 import json
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from recipedeck.plans import imports as I
+from recipedeck.session import prepare
 from recipedeck.sources import store
 from recipedeck.sources.small_files import read_small_files, write_small_files
 
@@ -87,3 +89,12 @@ def test_names_of_small_files_do_not_pass_through_the_driver(spark, tmp_path, mo
     monkeypatch.setattr(frame, "inputFiles", lambda self: pytest.fail("names were collected"))
     rows = read_small_files(spark, str(tmp_path / "in"), "*.json").collect()
     assert {(os.path.basename(r["path"]), r["content"]) for r in rows} == {("a.json", "[1]"), ("b.json", None), ("_d=1.json", "3")}
+
+
+def test_python_workers_get_large_rows_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    rows = prepare(spark).range(0, 40, 1, 1).selectExpr("repeat('x', 1000000) as content")
+    assert max(r["size"] for r in rows.mapInArrow(sizes, "size long").collect()) < 16_000_000
